@@ -105,12 +105,16 @@ def _gram(rows: DataFrame, d: int, n: int) -> tuple[np.ndarray, np.ndarray]:
 class _Blocks:
     """The input cached as one NumPy block ``[x..., y]`` per partition, for per-step gradients."""
 
+    BLOCK_ROWS = 250_000
+
     def __init__(self, rows: DataFrame, d: int, n: int):
-        spark = rows.sparkSession
-        target = max(1, min(spark.sparkContext.defaultParallelism, -(-n // 250_000)))
+        target = max(1, -(-n // self.BLOCK_ROWS))
         flat = rows.select(*[F.col("x")[i].alias(f"x{i}") for i in range(d)], "y")
-        if flat.rdd.getNumPartitions() > target:
+        current = flat.rdd.getNumPartitions()
+        if current > target:
             flat = flat.coalesce(target)
+        elif current < target:
+            flat = flat.repartition(target)
 
         def to_block(it):
             data = np.array([tuple(r) for r in it], dtype=np.float64)
@@ -133,6 +137,24 @@ class _Blocks:
         total = self.rdd.map(partial).treeReduce(np.add, depth=self.depth) if self.depth > 1 else self.rdd.map(partial).reduce(np.add)
         return total / self.n
 
+    def descend_in_one_task(self, w0: np.ndarray, steps: int, step: float, logistic: bool) -> np.ndarray:
+        """All steps inside the task holding the only block (input of at most one partition)."""
+        d = self.d
+
+        def run(block):
+            w = w0.copy()
+            x, y = block[:, :d], block[:, d]
+            n = len(block)
+            for _ in range(steps):
+                z = x @ w[:d] + w[d]
+                resid = (1.0 / (1.0 + np.exp(-z)) if logistic else z) - y
+                w = w - step * np.append(x.T @ resid, resid.sum()) / n
+                if not np.all(np.isfinite(w)):
+                    break
+            return w
+
+        return self.rdd.map(run).collect()[0]
+
     def release(self) -> None:
         self.rdd.unpersist()
 
@@ -148,6 +170,11 @@ def _descend(rows: DataFrame, n: int, d: int, w0: np.ndarray, steps: int, step:
         return w
     blocks = _Blocks(rows, d, n)
     try:
+        if blocks.rdd.getNumPartitions() == 1:
+            w = blocks.descend_in_one_task(w, steps, step, logistic)
+            if not np.all(np.isfinite(w)):
+                raise ArithmeticError("weights became non-finite; lower stepSize")
+            return w
         for _ in range(steps):
             w = w - step * blocks.mean_gradient(w, logistic)
             if not np.all(np.isfinite(w)):

@@ -10,7 +10,8 @@ NULL text has no tokens.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark import StorageLevel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (
     IDF,
     HashingTF,
@@ -63,7 +64,7 @@ def word2vec_pipeline(
     vector_size: int = 200,
     min_count: int = 5,
     window: int = 5,
-    num_partitions: int = 1,
+    num_partitions: int | None = None,
     seed: int = WORD2VEC_SEED,
     text_col: str = TEXT_COL,
 ) -> Pipeline:
@@ -71,33 +72,61 @@ def word2vec_pipeline(
     known words' vectors divided by the count of all tokens (zeros for no tokens).
 
     The learned word table is held by the driver and broadcast when documents are scored; its size
-    is vocabulary x ``vector_size``, and ``min_count`` bounds the vocabulary.
+    is vocabulary x ``vector_size``, and ``min_count`` bounds the vocabulary. Without
+    ``num_partitions``, ``fit_features`` sizes training partitions by the token count.
     """
-    return Pipeline(
-        stages=token_stages(text_col)
-        + [
-            Word2Vec(
-                inputCol="filtered",
-                outputCol="features",
-                vectorSize=vector_size,
-                minCount=min_count,
-                windowSize=window,
-                maxIter=1,
-                stepSize=0.025,
-                numPartitions=num_partitions,
-                seed=seed,
-            )
-        ]
+    w2v = Word2Vec(
+        inputCol="filtered",
+        outputCol="features",
+        vectorSize=vector_size,
+        minCount=min_count,
+        windowSize=window,
+        maxIter=1,
+        stepSize=0.025,
+        seed=seed,
     )
+    if num_partitions is not None:
+        w2v.setNumPartitions(num_partitions)
+    return Pipeline(stages=token_stages(text_col) + [w2v])
 
 
-def word2vec_partitions(n_rows: int, rows_per_partition: int = 200_000) -> int:
-    """Training partitions for word vectors: one per ``rows_per_partition`` comments (at least 1).
+def word2vec_partitions(n_tokens: int, tokens_per_partition: int = 250_000) -> int:
+    """Training partitions for word vectors: one per ``tokens_per_partition`` tokens (at least 1).
 
     One partition trains exactly like a single machine; more partitions train in parallel and
-    average, which is needed once the corpus no longer fits one task.
+    average their updates, which is needed once the corpus no longer fits one task.
+    """
+    return max(1, min(4096, -(-n_tokens // tokens_per_partition)))
+
+
+def spread(df: DataFrame, min_partitions: int) -> DataFrame:
+    """Round-robin ``df`` over ``min_partitions`` when it arrives in fewer (e.g. one large file).
+
+    Text work is CPU-heavy per row, so a table read as one task would leave the cluster idle.
+    Input that already has enough partitions is left alone (no shuffle).
+    """
+    if df.rdd.getNumPartitions() < min_partitions:
+        return df.repartition(min_partitions)
+    return df
+
+
+def fit_features(pipeline: Pipeline, train: DataFrame) -> tuple[PipelineModel, DataFrame, DataFrame]:
+    """Fit a feature pipeline; return it, the training features and the persisted tokens.
+
+    The stages before the last estimator are plain transformers; their output is persisted, the
+    estimator is fitted on it, and the training features come from the same persisted rows, so the
+    text is tokenized once. The caller unpersists the third value when done.
     """
-    return max(1, min(1000, n_rows // rows_per_partition))
+    stages = pipeline.getStages()
+    head = PipelineModel(stages=stages[:-1])
+    prepared = head.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
+    last = stages[-1]
+    if isinstance(last, Word2Vec) and not last.isSet(last.numPartitions):
+        tokens = prepared.agg(F.sum(F.size(last.getInputCol()))).first()[0] or 0
+        last = last.copy({last.numPartitions: word2vec_partitions(int(tokens))})
+    fitted = last.fit(prepared)
+    features = fitted.transform(prepared)
+    return PipelineModel(stages=[*stages[:-1], fitted]), features, prepared
 
 
 def sparse_entries(df: DataFrame, keep: list[str], vector: str, out: str = "value", weights: str | None = None) -> DataFrame:

@@ -28,11 +28,12 @@ from sparkwright.operators.prepare import (
     scored_rows,
 )
 from sparkwright.operators.text import (
+    fit_features,
     sparse_entries,
+    spread,
     tfidf_pipeline,
     token_buckets,
     token_stages,
-    word2vec_partitions,
     word2vec_pipeline,
 )
 from sparkwright.sources.csv import multiline_csv_scan
@@ -41,6 +42,9 @@ from sparkwright.sources.tables import read_table
 # The three featurizers compared by the classifier jobs.
 FEATURIZERS = ("tfidf_100", "tfidf_1000", "word2vec_200")
 
+# Training rows per partition of the cached classifier features.
+ROWS_PER_FIT_PARTITION = 100_000
+
 
 @dataclass(frozen=True)
 class Comments:
@@ -73,14 +77,13 @@ def comments_from_csv(spark: SparkSession, train_path: str, test_path: str, labe
     )
 
 
-def featurizer(name: str, n_train_rows: int | None = None) -> Pipeline:
+def featurizer(name: str) -> Pipeline:
     """The feature pipeline named ``tfidf_<buckets>`` or ``word2vec_<dimensions>``."""
     kind, size = name.rsplit("_", 1)
     if kind == "tfidf":
         return tfidf_pipeline(int(size))
     if kind == "word2vec":
-        parts = word2vec_partitions(n_train_rows or 0)
-        return word2vec_pipeline(vector_size=int(size), num_partitions=parts)
+        return word2vec_pipeline(vector_size=int(size))
     raise ValueError(f"unknown featurizer {name!r}")
 
 
@@ -239,8 +242,9 @@ def tfidf_features_train_to_test(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def _word2vec(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, DataFrame]:
-    train = comments(spark, tables_dir).train
-    model = featurizer("word2vec_200", train.count()).fit(train)
+    train = spread(comments(spark, tables_dir).train, spark.sparkContext.defaultParallelism)
+    model, _, tokens = fit_features(featurizer("word2vec_200"), train)
+    tokens.unpersist()
     return model, train
 
 
@@ -289,17 +293,22 @@ def run_classifiers(
     parallelism: int = 6,
 ) -> ClassifierRun:
     """Fit the featurizer on training comments, one classifier per label, and score held-out rows."""
-    train = cast_labels(data.train)
-    n_train = train.count() if featurizer_name.startswith("word2vec") else None
-    features = featurizer(featurizer_name, n_train).fit(train)
-    train_features = (
-        features.transform(train).select("features", *labels).persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    cores = spark.sparkContext.defaultParallelism
+    train = spread(cast_labels(data.train), cores)
+    features, fitted_rows, tokens = fit_features(featurizer(featurizer_name), train)
+    # Optimiser steps cost a job each; small feature tables train faster in fewer, larger partitions.
+    n_rows = tokens.count()
+    parts = max(1, min(tokens.rdd.getNumPartitions(), -(-n_rows // ROWS_PER_FIT_PARTITION)))
+    train_features = fitted_rows.select("features", *labels).coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        train_features.count()
+        tokens.unpersist()
         classifiers = fit_per_label(train_features, labels, parallelism=parallelism)
     finally:
         train_features.unpersist()
-    scored = classifiers.transform(features.transform(data.scored)).persist(StorageLevel.MEMORY_AND_DISK)
+        tokens.unpersist()
+    held_out = spread(data.scored, cores)
+    scored = classifiers.transform(features.transform(held_out)).persist(StorageLevel.MEMORY_AND_DISK)
     return ClassifierRun(features, classifiers, scored, long_scores(scored, labels))
 
 

@@ -235,9 +235,11 @@ class _GDModel(Model, _GDParams, MLReadable, MLWritable):
         return self._set(predictionCol=value)
 
     def _score(self, x: Column) -> Column:
-        z = F.lit(self.bias)
+        z = None
         for i, w in enumerate(self.weights):
-            z = z + x[i] * F.lit(w)
+            term = x[i] * F.lit(w)
+            z = term if z is None else z + term
+        z = F.lit(self.bias) if z is None else z + F.lit(self.bias)
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-z)) if self._logistic else z
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
@@ -254,7 +256,7 @@ class _GDModel(Model, _GDParams, MLReadable, MLWritable):
         """
         if not name.replace("_", "").isalnum():
             raise ValueError(f"invalid function name {name!r}")
-        z = " + ".join([f"features[{i}] * ({w!r})" for i, w in enumerate(self.weights)] + [f"({self.bias!r})"])
+        z = " + ".join([f"features[{i}] * CAST({w!r} AS DOUBLE)" for i, w in enumerate(self.weights)] + [f"CAST({self.bias!r} AS DOUBLE)"])
         body = f"1.0D / (1.0D + exp(-({z})))" if self._logistic else z
         spark.sql(
             f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(features ARRAY<DOUBLE>) RETURNS DOUBLE RETURN {body}"

@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkwright.workspace import checkpoint_root
+
 
 def column_moments(df: DataFrame, value: str | Column) -> DataFrame:
     """One pass: n, mean, sample and population variance of the non-NULL values."""
@@ -79,7 +81,10 @@ def merge_moments(
     Empty input gives ``n = 0`` (or no rows when grouped) and NULL mean and variance.
     """
     by = list(by)
-    partials = partials.where(F.col("n") > 0)
+    # The merge reads the partials twice (merged mean, then centred sums). Checkpointing the small
+    # partials table keeps the raw rows behind it from being scanned twice.
+    checkpoint_root(partials.sparkSession)
+    partials = partials.where(F.col("n") > 0).checkpoint(eager=True)
     if not by:
         # The merged mean is one number; fetch it, then centre every partial on it in a second pass
         # over the (small) partials table.

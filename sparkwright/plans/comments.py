@@ -203,8 +203,9 @@ COMMENT_FILTERED_TOKENS_SQL = (
 def token_hash_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct filtered training token with its bucket for 100 and 1,000 buckets."""
     tokens = _tokens(spark, tables_dir).select(F.explode("filtered").alias("token")).distinct()
-    tokens = token_buckets(tokens, "token", 100, "bucket_100")
-    return token_buckets(tokens, "token", 1000, "bucket_1000")
+    tokens = token_buckets(tokens, "token", 1000, "bucket_1000")
+    # 100 divides 1,000, so the non-negative remainder modulo 100 follows from the one modulo 1,000.
+    return tokens.select("token", (F.col("bucket_1000") % 100).cast("int").alias("bucket_100"), "bucket_1000")
 
 
 def _tfidf_train(spark: SparkSession, tables_dir: str, num_features: int = 1000) -> tuple[PipelineModel, DataFrame]:

@@ -99,3 +99,12 @@ def test_auc_matches_pair_count(spark):
     long = df.select(F.lit("toxic").alias("label"), F.col("y").alias("label_value"), F.col("s").alias("raw_score"))
     out = auc_per_label(spark, long, ["toxic"], num_bins=1000).first()
     assert out.n_positive == len(pos) and out.auc == pytest.approx(pairs / (len(pos) * len(neg)))
+
+
+def test_token_hash_buckets_query_matches_brute_force(spark, sf001):
+    from sparkwright.plans.comments import token_hash_buckets
+
+    rows = token_hash_buckets(spark, sf001).collect()
+    assert len(rows) == len({r.token for r in rows})
+    for r in rows[:2000]:
+        assert (r.bucket_100, r.bucket_1000) == (murmur3_bucket(r.token, 100), murmur3_bucket(r.token, 1000))

@@ -106,5 +106,5 @@ def test_token_hash_buckets_query_matches_brute_force(spark, sf001):
 
     rows = token_hash_buckets(spark, sf001).collect()
     assert len(rows) == len({r.token for r in rows})
-    for r in rows[:2000]:
+    for r in rows:
         assert (r.bucket_100, r.bucket_1000) == (murmur3_bucket(r.token, 100), murmur3_bucket(r.token, 1000))

@@ -57,7 +57,7 @@ def _merged(partials: DataFrame, by: Sequence[str], mean: Column, ddof: int, for
         within = F.sum((n_i - 1) * var_i)
         between = F.sum(n_i * (mean_i - mean) * (mean_i - mean))
         variance = F.when(n > ddof, (within + between) / (n - F.lit(ddof)))
-    elif formula == "reference":
+    elif formula == "legacy":
         spread = F.sum(n_i * (var_i + (mean_i - mean) * (mean_i - mean)))
         variance = F.when(n > 0, spread / n)
     else:
@@ -75,7 +75,7 @@ def merge_moments(
 ) -> DataFrame:
     """Merge partial summaries ``(by..., n, mean, variance)`` into one row per group.
 
-    ``formula='exact'`` gives the variance with divisor ``n - ddof``. ``formula='reference'`` keeps
+    ``formula='exact'`` gives the variance with divisor ``n - ddof``. ``formula='legacy'`` keeps
     the older merge ``sum n_i (s_i^2 + (mean_i - mean)^2) / n``, which mixes sample and population
     formulas and depends on the chunking; it exists to compare with results computed that way.
     Empty input gives ``n = 0`` (or no rows when grouped) and NULL mean and variance.

@@ -123,7 +123,7 @@ def reference_merged_variance(spark: SparkSession, tables_dir: str) -> DataFrame
     It mixes sample and population formulas, so it depends on the split into files and exceeds
     the population variance whenever a file has spread.
     """
-    return merge_moments(file_partials(listings(spark, tables_dir)), formula="reference")
+    return merge_moments(file_partials(listings(spark, tables_dir)), formula="legacy")
 
 
 REFERENCE_MERGED_VARIANCE_SQL = (

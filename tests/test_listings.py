@@ -54,7 +54,7 @@ def test_merge_worked_example(spark):
     exact = merge_moments(partials).first()
     assert exact.n == 5 and exact.mean == pytest.approx(3.2) and exact.variance == pytest.approx(3.7)
     assert merge_moments(partials, ddof=0).first().variance == pytest.approx(2.96)
-    assert merge_moments(partials, formula="reference").first().variance == pytest.approx(3.56)
+    assert merge_moments(partials, formula="legacy").first().variance == pytest.approx(3.56)
 
 
 def test_merge_one_value_chunk_and_empty(spark):

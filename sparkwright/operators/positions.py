@@ -29,6 +29,16 @@ def with_positions(
 
     The order should be unique; rows that tie get distinct but arbitrary positions.
     """
+    return positions_and_count(df, order, out, num_partitions)[0]
+
+
+def positions_and_count(
+    df: DataFrame,
+    order: Sequence[str | Column],
+    out: str = "pos",
+    num_partitions: int | None = None,
+) -> tuple[DataFrame, int]:
+    """``with_positions`` plus the row count, which the offsets give for free."""
     spark = df.sparkSession
     checkpoint_root(spark)
     if num_partitions is None:
@@ -50,4 +60,4 @@ def with_positions(
         offsets.append(running)
         running += counts.get(part, 0)
     offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets] or [F.lit(0).cast("long")]), F.col("_part") + 1)
-    return numbered.withColumn(out, offset + F.col("_local")).drop("_part", "_local")
+    return numbered.withColumn(out, offset + F.col("_local")).drop("_part", "_local"), running

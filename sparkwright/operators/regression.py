@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkwright.functions.linalg import dot
-from sparkwright.operators.positions import with_positions
+from sparkwright.operators.positions import positions_and_count
 
 
 def _gram_aggs(features: Sequence[str], label: str) -> list[Column]:
@@ -64,8 +64,7 @@ def contiguous_folds(df: DataFrame, order: str, k: int, fold: str = "fold") -> t
     With ``step = n div k``, fold i validates positions ``[(i-1) step, i step)``; the last ``n mod k``
     rows are in no validation fold. Requires ``2 <= k <= n``. Returns the frame and ``n``.
     """
-    positioned = with_positions(df, [order], "_pos")
-    n = positioned.count()
+    positioned, n = positions_and_count(df, [order], "_pos")
     if not 2 <= k <= n:
         raise ValueError(f"need 2 <= k <= n, got k={k}, n={n}")
     step = n // k

@@ -175,7 +175,11 @@ def resumable_price_moments(
     done = stored_partials(spark, store)
     pending = listings_df
     if done is not None:
-        pending = listings_df.join(done.select(FILE).distinct(), on=FILE, how="left_anti")
+        # One name per finished export file: a file listing, like the one Spark's driver makes to
+        # read files. As a filter it prunes rows at the scan, with no shuffle of a hot file's rows.
+        finished = sorted({r[FILE] for r in done.select(FILE).distinct().collect()})
+        if finished:
+            pending = listings_df.where(~F.col(FILE).isin(finished))
     if files_per_commit is None:
         groups: list[list[str] | None] = [None]
     else:
@@ -194,3 +198,38 @@ def price_moments_restart(spark: SparkSession, tables_dir: str, store: str | Non
     """Resumable price moments job over the listings table (a fresh store unless one is given)."""
     store = store or fresh_folder(spark, "price-partials")
     return resumable_price_moments(spark, listings(spark, tables_dir), store)
+
+
+# --- grouped summaries on other keys -------------------------------------------------------------
+
+
+def price_moments_by_neighbourhood_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean and sample variance of prices per district, merged from per-file partials."""
+    partials = file_partials(listings(spark, tables_dir), by=(FILE, "neighbourhood_group"))
+    return merge_moments(partials, by=["neighbourhood_group"])
+
+
+PRICE_MOMENTS_BY_NEIGHBOURHOOD_GROUP_SQL = (
+    "SELECT neighbourhood_group, CAST(count(price_value) AS BIGINT) AS n, avg(price_value) AS mean, "
+    "var_samp(price_value) AS variance FROM ("
+    + _PRICE_VALUES_SQL.replace("room_type,", "room_type, neighbourhood_group,")
+    + ") GROUP BY neighbourhood_group"
+)
+
+
+def host_price_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean and sample variance of prices per host, merged from per-(file, host) partials.
+
+    Hosts are heavy-tailed and one host can hold a large share of all rows; the partials are
+    aggregated on each executor before the shuffle, so that host's rows never meet in one task.
+    """
+    partials = file_partials(listings(spark, tables_dir), by=(FILE, "host_id"))
+    return merge_moments(partials, by=["host_id"])
+
+
+HOST_PRICE_MOMENTS_SQL = (
+    "SELECT host_id, CAST(count(price_value) AS BIGINT) AS n, avg(price_value) AS mean, "
+    "var_samp(price_value) AS variance FROM ("
+    + _PRICE_VALUES_SQL.replace("room_type,", "room_type, host_id,")
+    + ") GROUP BY host_id"
+)

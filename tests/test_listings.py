@@ -24,6 +24,8 @@ CASES = [
     (L.reference_merged_variance, L.REFERENCE_MERGED_VARIANCE_SQL),
     (L.price_moments_by_room_type, L.PRICE_MOMENTS_BY_ROOM_TYPE_SQL),
     (L.price_moments_restart, L.PRICE_MOMENTS_SQL),
+    (L.price_moments_by_neighbourhood_group, L.PRICE_MOMENTS_BY_NEIGHBOURHOOD_GROUP_SQL),
+    (L.host_price_moments, L.HOST_PRICE_MOMENTS_SQL),
 ]
 
 

@@ -38,6 +38,7 @@ from sparkwright.operators.text import (
 )
 from sparkwright.sources.csv import multiline_csv_scan
 from sparkwright.sources.tables import read_table
+from sparkwright.workspace import fresh_folder
 
 # The three featurizers compared by the classifier jobs.
 FEATURIZERS = ("tfidf_100", "tfidf_1000", "word2vec_200")
@@ -292,8 +293,13 @@ def run_classifiers(
     featurizer_name: str = "tfidf_1000",
     labels: tuple[str, ...] = LABELS,
     parallelism: int = 6,
+    model_dir: str | None = None,
 ) -> ClassifierRun:
-    """Fit the featurizer on training comments, one classifier per label, and score held-out rows."""
+    """Fit the featurizer on training comments, one classifier per label, and score held-out rows.
+
+    With ``model_dir``, the fitted featurizer and all per-label classifiers are saved there together
+    as one ``PipelineModel``, which scores raw comments in one ``transform``.
+    """
     cores = spark.sparkContext.defaultParallelism
     train = spread(cast_labels(data.train), cores)
     features, fitted_rows, tokens = fit_features(featurizer(featurizer_name), train)
@@ -308,6 +314,8 @@ def run_classifiers(
     finally:
         train_features.unpersist()
         tokens.unpersist()
+    if model_dir is not None:
+        PipelineModel(stages=[features, classifiers]).write().overwrite().save(model_dir)
     held_out = spread(data.scored, cores)
     scored = classifiers.transform(features.transform(held_out)).persist(StorageLevel.MEMORY_AND_DISK)
     return ClassifierRun(features, classifiers, scored, long_scores(scored, labels))
@@ -365,9 +373,15 @@ def _multilabel(spark: SparkSession, tables_dir: str) -> ClassifierRun:
     return run_classifiers(spark, comments(spark, tables_dir), "tfidf_1000")
 
 
-def multilabel_comment_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out scores of six per-label classifiers sharing 1,000-bucket TF-IDF features."""
-    return _multilabel(spark, tables_dir).long_scores
+def multilabel_comment_scores(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Held-out scores of six per-label classifiers sharing 1,000-bucket TF-IDF features.
+
+    The featurizer and the six classifiers are saved together as one model under ``model_dir``
+    (a fresh folder under the checkpoint folder unless given).
+    """
+    model_dir = model_dir or fresh_folder(spark, "multilabel-model")
+    run = run_classifiers(spark, comments(spark, tables_dir), "tfidf_1000", model_dir=model_dir)
+    return run.long_scores
 
 
 def toxic_l2_logistic_fit(spark: SparkSession, tables_dir: str) -> DataFrame:

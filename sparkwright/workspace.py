@@ -2,11 +2,12 @@
 
 Jobs that must write (checkpoints, stored partial results, saved models, stream state) put their
 files under the cluster's shared checkpoint folder, the ``spark.checkpoint.dir`` setting of the
-session, never under a machine-local temporary folder.
+session. Only a local-mode session without that setting gets a folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,9 +22,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root
     conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not conf:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        # Local mode runs every task on this machine, so a folder of its own is shared by all of them.
+        conf = tempfile.mkdtemp(prefix="sparkwright-checkpoints-")
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir() or conf
 

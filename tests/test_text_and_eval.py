@@ -108,3 +108,18 @@ def test_token_hash_buckets_query_matches_brute_force(spark, sf001):
     assert len(rows) == len({r.token for r in rows})
     for r in rows:
         assert (r.bucket_100, r.bucket_1000) == (murmur3_bucket(r.token, 100), murmur3_bucket(r.token, 1000))
+
+
+def test_saved_multilabel_model_scores_like_the_run(spark, sf0001, scratch_dir):
+    from pyspark.ml import PipelineModel
+
+    from sparkwright.operators.classification import long_scores
+    from sparkwright.operators.prepare import LABELS
+    from sparkwright.plans.comments import comments, run_classifiers
+
+    data = comments(spark, sf0001)
+    run = run_classifiers(spark, data, "tfidf_100", model_dir=f"{scratch_dir}/model")
+    reloaded = PipelineModel.load(f"{scratch_dir}/model")
+    again = long_scores(reloaded.transform(data.scored), LABELS)
+    assert sorted(run.long_scores.collect()) == sorted(again.collect())
+    run.release()

@@ -105,10 +105,11 @@ def _gram(rows: DataFrame, d: int, n: int) -> tuple[np.ndarray, np.ndarray]:
 class _Blocks:
     """The input cached as one NumPy block ``[x..., y]`` per partition, for per-step gradients."""
 
-    BLOCK_ROWS = 250_000
+    BLOCK_BYTES = 32 << 20
 
     def __init__(self, rows: DataFrame, d: int, n: int):
-        target = max(1, -(-n // self.BLOCK_ROWS))
+        block_rows = max(1, self.BLOCK_BYTES // (8 * (d + 1)))
+        target = max(1, -(-n // block_rows))
         flat = rows.select(*[F.col("x")[i].alias(f"x{i}") for i in range(d)], "y")
         current = flat.rdd.getNumPartitions()
         if current > target:

@@ -84,12 +84,13 @@ def test_gd_matches_numpy_iterates(spark, sf001, partitions):
     assert [*lin.weights, lin.bias] == pytest.approx(list(_numpy_gd(x, pdf.y_linear.to_numpy(), 300, 0.5, False)), abs=1e-9)
     from sparkwright.operators import gradient
 
-    old = gradient._Blocks.BLOCK_ROWS
-    gradient._Blocks.BLOCK_ROWS = 500 if partitions > 1 else old
+    old = gradient._Blocks.BLOCK_BYTES
+    # Small blocks force the one-reduce-per-step path over several partitions.
+    gradient._Blocks.BLOCK_BYTES = 500 * 8 * 4 if partitions > 1 else old
     try:
         log = LogisticGDRegression(labelCol="p_logistic", maxIter=15).fit(data)
     finally:
-        gradient._Blocks.BLOCK_ROWS = old
+        gradient._Blocks.BLOCK_BYTES = old
     assert [*log.weights, log.bias] == pytest.approx(list(_numpy_gd(x, pdf.p_logistic.to_numpy(), 15, 0.75, True)), abs=1e-9)
 
 

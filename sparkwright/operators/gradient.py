@@ -164,10 +164,12 @@ def _descend(rows: DataFrame, n: int, d: int, w0: np.ndarray, steps: int, step:
     w = w0.copy()
     if not logistic and d <= MAX_GRAM_FEATURES:
         g, c = _gram(rows, d, n)
-        for _ in range(steps):
-            w = w - step * (g @ w - c)
-            if not np.all(np.isfinite(w)):
-                raise ArithmeticError("weights became non-finite; lower stepSize")
+        # Divergence shows as non-finite weights, which are checked after every step.
+        with np.errstate(over="ignore", invalid="ignore"):
+            for _ in range(steps):
+                w = w - step * (g @ w - c)
+                if not np.all(np.isfinite(w)):
+                    raise ArithmeticError("weights became non-finite; lower stepSize")
         return w
     blocks = _Blocks(rows, d, n)
     try:

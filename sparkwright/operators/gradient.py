@@ -25,7 +25,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasMaxIter, HasPredictionCol, HasStepSize
+from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasMaxIter, HasPredictionCol, HasStepSize, HasTol
 from pyspark.ml.util import (
     DefaultParamsReadable,
     DefaultParamsReader,
@@ -43,7 +43,7 @@ from pyspark.sql import functions as F
 MAX_GRAM_FEATURES = 256
 
 
-class _GDParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasMaxIter, HasStepSize):
+class _GDParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasMaxIter, HasStepSize, HasTol):
     initialWeights = Param(
         Params._dummy(),
         "initialWeights",
@@ -138,7 +138,7 @@ class _Blocks:
         total = self.rdd.map(partial).treeReduce(np.add, depth=self.depth) if self.depth > 1 else self.rdd.map(partial).reduce(np.add)
         return total / self.n
 
-    def descend_in_one_task(self, w0: np.ndarray, steps: int, step: float, logistic: bool) -> np.ndarray:
+    def descend_in_one_task(self, w0: np.ndarray, steps: int, step: float, logistic: bool, tol: float = 0.0) -> np.ndarray:
         """All steps inside the task holding the only block (input of at most one partition)."""
         d = self.d
 
@@ -146,12 +146,14 @@ class _Blocks:
             w = w0.copy()
             x, y = block[:, :d], block[:, d]
             n = len(block)
-            for _ in range(steps):
-                z = x @ w[:d] + w[d]
-                resid = (1.0 / (1.0 + np.exp(-z)) if logistic else z) - y
-                w = w - step * np.append(x.T @ resid, resid.sum()) / n
-                if not np.all(np.isfinite(w)):
-                    break
+            with np.errstate(over="ignore", invalid="ignore"):
+                for _ in range(steps):
+                    z = x @ w[:d] + w[d]
+                    resid = (1.0 / (1.0 + np.exp(-z)) if logistic else z) - y
+                    move = step * np.append(x.T @ resid, resid.sum()) / n
+                    w = w - move
+                    if not np.all(np.isfinite(w)) or (tol > 0 and np.max(np.abs(move)) <= tol):
+                        break
             return w
 
         return self.rdd.map(run).collect()[0]
@@ -160,28 +162,37 @@ class _Blocks:
         self.rdd.unpersist()
 
 
-def _descend(rows: DataFrame, n: int, d: int, w0: np.ndarray, steps: int, step: float, logistic: bool) -> np.ndarray:
+def _descend(
+    rows: DataFrame, n: int, d: int, w0: np.ndarray, steps: int, step: float, logistic: bool, tol: float = 0.0
+) -> np.ndarray:
+    """``steps`` updates from ``w0``; with ``tol > 0``, stop early once no weight moves more than tol."""
     w = w0.copy()
     if not logistic and d <= MAX_GRAM_FEATURES:
         g, c = _gram(rows, d, n)
         # Divergence shows as non-finite weights, which are checked after every step.
         with np.errstate(over="ignore", invalid="ignore"):
             for _ in range(steps):
-                w = w - step * (g @ w - c)
+                move = step * (g @ w - c)
+                w = w - move
                 if not np.all(np.isfinite(w)):
                     raise ArithmeticError("weights became non-finite; lower stepSize")
+                if tol > 0 and np.max(np.abs(move)) <= tol:
+                    break
         return w
     blocks = _Blocks(rows, d, n)
     try:
         if blocks.rdd.getNumPartitions() == 1:
-            w = blocks.descend_in_one_task(w, steps, step, logistic)
+            w = blocks.descend_in_one_task(w, steps, step, logistic, tol)
             if not np.all(np.isfinite(w)):
                 raise ArithmeticError("weights became non-finite; lower stepSize")
             return w
         for _ in range(steps):
-            w = w - step * blocks.mean_gradient(w, logistic)
+            move = step * blocks.mean_gradient(w, logistic)
+            w = w - move
             if not np.all(np.isfinite(w)):
                 raise ArithmeticError("weights became non-finite; lower stepSize")
+            if tol > 0 and np.max(np.abs(move)) <= tol:
+                break
     finally:
         blocks.release()
     return w
@@ -209,6 +220,10 @@ class _GDEstimator(Estimator, _GDParams, DefaultParamsReadable, DefaultParamsWri
     def setInitialWeights(self, value):
         return self._set(initialWeights=value)
 
+    def setTol(self, value: float):
+        """Stop early once no weight moves more than ``value`` in a step (0, the default: never)."""
+        return self._set(tol=value)
+
     def _fit(self, dataset: DataFrame):
         self._check_features(dataset)
         rows, n, d = _checked_input(dataset, self.getFeaturesCol(), self.getLabelCol())
@@ -218,7 +233,7 @@ class _GDEstimator(Estimator, _GDParams, DefaultParamsReadable, DefaultParamsWri
                 raise ValueError(f"initialWeights needs {d + 1} values (bias last)")
         else:
             w0 = np.zeros(d + 1)
-        w = _descend(rows, n, d, w0, self.getMaxIter(), self.getStepSize(), self._logistic)
+        w = _descend(rows, n, d, w0, self.getMaxIter(), self.getStepSize(), self._logistic, self.getTol())
         model = self._model_class(weights=[float(v) for v in w[:d]], bias=float(w[d]))
         return self._copyValues(model)
 
@@ -327,10 +342,13 @@ class LinearGDRegression(_GDEstimator):
         predictionCol: str = "prediction",
         maxIter: int = 1500,
         stepSize: float = 0.05,
+        tol: float = 0.0,
         initialWeights=None,
     ):
         super().__init__()
-        self._setDefault(featuresCol="features", labelCol="label", predictionCol="prediction", maxIter=1500, stepSize=0.05)
+        self._setDefault(
+            featuresCol="features", labelCol="label", predictionCol="prediction", maxIter=1500, stepSize=0.05, tol=0.0
+        )
         self._set(**self._input_kwargs)
 
 
@@ -349,8 +367,11 @@ class LogisticGDRegression(_GDEstimator):
         predictionCol: str = "prediction",
         maxIter: int = 1000,
         stepSize: float = 0.75,
+        tol: float = 0.0,
         initialWeights=None,
     ):
         super().__init__()
-        self._setDefault(featuresCol="features", labelCol="label", predictionCol="prediction", maxIter=1000, stepSize=0.75)
+        self._setDefault(
+            featuresCol="features", labelCol="label", predictionCol="prediction", maxIter=1000, stepSize=0.75, tol=0.0
+        )
         self._set(**self._input_kwargs)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,6 +96,22 @@ def assemble_features(
     return out.drop("_intercept") if intercept else out
 
 
+def vector_mean(df: DataFrame, vector_col: str = "features") -> DataFrame:
+    """One row: ``n`` and ``mean``, the element-wise mean of an ML vector column as ``array<double>``.
+
+    ``Summarizer`` keeps one running mean per element in each partition and merges them, so the result
+    does not depend on how rows are split. Empty input gives ``n = 0`` and a NULL mean.
+    """
+    if df.isEmpty():
+        # Summarizer refuses empty input; an empty table has no mean.
+        return df.sparkSession.createDataFrame([(0, None)], "n long, mean array<double>")
+    stats = df.agg(
+        F.count(F.lit(1)).cast("long").alias("n"),
+        Summarizer.mean(F.col(vector_col)).alias("_mean"),
+    )
+    return stats.select("n", vector_to_array(F.col("_mean"), "float64").alias("mean"))
+
+
 def as_array(vector_col: str) -> Column:
     """An ML vector column as ``array<double>``."""
     return vector_to_array(F.col(vector_col), "float64")

@@ -20,7 +20,7 @@ from sparkwright.operators.gradient import (
     LogisticGDModel,
     LogisticGDRegression,
 )
-from sparkwright.operators.prepare import assemble_features
+from sparkwright.operators.prepare import assemble_features, vector_mean
 from sparkwright.sources.tables import read_table
 from sparkwright.workspace import fresh_folder
 
@@ -51,10 +51,8 @@ ASSEMBLE_PLANTED_FEATURES_SQL = "SELECT point_id, [x1, x2, x3, 1.0::DOUBLE] AS f
 
 
 def planted_feature_means(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row count and element-wise mean of ``[x1, x2, x3]`` (NULL mean for no rows)."""
-    n = F.count(F.lit(1)).cast("long")
-    means = F.array(*[F.avg(c) for c in COORDS])
-    return points(spark, tables_dir).agg(n.alias("n"), F.when(n > 0, means).alias("mean"))
+    """Row count and element-wise mean of the ``[x1, x2, x3]`` vectors (NULL mean for no rows)."""
+    return vector_mean(assembler().transform(points(spark, tables_dir)), "features")
 
 
 PLANTED_FEATURE_MEANS_SQL = "SELECT CAST(count(*) AS BIGINT) AS n, [avg(x1), avg(x2), avg(x3)] AS mean FROM planted_points"

@@ -144,3 +144,16 @@ def test_planted_fits_within_tolerance(spark, data_root):
     log = dict(planted.gd_model_save_load(spark, sf).collect())
     for k, v in {"x1": 2.2, "x2": -1.8, "x3": 0.4, "bias": -0.3}.items():
         assert log[k] == pytest.approx(v, abs=0.01)
+
+
+def test_tolerance_stops_early_and_vector_mean(spark, sf001):
+    data, pdf = _planted(spark, sf001)
+    full = LinearGDRegression(labelCol="y_linear", maxIter=2000, stepSize=0.5).fit(data)
+    early = LinearGDRegression(labelCol="y_linear", maxIter=2000, stepSize=0.5, tol=1e-3).fit(data)
+    assert early.getTol() == 1e-3 and full.getTol() == 0.0
+    assert [*early.weights, early.bias] != [*full.weights, full.bias]
+    assert [*early.weights, early.bias] == pytest.approx([*full.weights, full.bias], abs=0.05)
+    row = planted.planted_feature_means(spark, sf001).first()
+    assert row.n == len(pdf) and row.mean == pytest.approx(list(pdf[planted.COORDS].mean()))
+    empty = planted.vector_mean(data.where(F.lit(False)), "features").first()
+    assert empty.n == 0 and empty.mean is None

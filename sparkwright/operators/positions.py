@@ -2,7 +2,8 @@
 
 ``row_number()`` over an unpartitioned window moves every row into one task. Instead the rows are
 range-partitioned on the order, sorted inside each partition and numbered locally; the per-partition
-row counts (one number per partition) give each partition's offset. The numbered rows are
+row counts (one number per partition) give each partition's offset, joined back by partition id
+through a broadcast of that one-row-per-partition table. The numbered rows are
 checkpointed to the shared checkpoint folder first, so the counts and the numbering see the same
 partitioning even if a stage is recomputed after an executor loss.
 """
@@ -59,5 +60,7 @@ def positions_and_count(
     for part in range(max(counts) + 1 if counts else 0):
         offsets.append(running)
         running += counts.get(part, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets] or [F.lit(0).cast("long")]), F.col("_part") + 1)
-    return numbered.withColumn(out, offset + F.col("_local")).drop("_part", "_local"), running
+    # One offset per partition: its size is the partition count, so broadcasting it is bounded.
+    table = spark.createDataFrame(list(enumerate(offsets)), "_part int, _offset long")
+    positioned = numbered.join(F.broadcast(table), on="_part", how="inner")
+    return positioned.withColumn(out, F.col("_offset") + F.col("_local")).drop("_part", "_local", "_offset"), running

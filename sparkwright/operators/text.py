@@ -30,6 +30,9 @@ STOP_WORDS = ["http", "https", "amp", "rt", "t", "c", "the"]
 # Word2Vec seed, fixed so reruns learn the same vectors.
 WORD2VEC_SEED = 42
 
+# Longest sentence given to Word2Vec in one piece: far above any comment's token count.
+MAX_SENTENCE_TOKENS = 1 << 24
+
 TEXT_COL = "comment_text"
 
 
@@ -84,6 +87,8 @@ def word2vec_pipeline(
         maxIter=1,
         stepSize=0.025,
         seed=seed,
+        # Each comment is one sentence however long, so context windows never stop at a cut.
+        maxSentenceLength=MAX_SENTENCE_TOKENS,
     )
     if num_partitions is not None:
         w2v.setNumPartitions(num_partitions)

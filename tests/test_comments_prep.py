@@ -26,3 +26,21 @@ CASES = [
 def test_matches_sql(spark, data_root, folder, job, sql):
     tables = os.path.join(data_root, folder)
     assert rows_of(job(spark, tables)) == duck_rows(duck(tables), sql)
+
+
+def test_scored_rows_edge_cases(spark):
+    from sparkwright.operators.prepare import LABELS, cast_labels, scored_rows
+
+    # Made-up comment ids and labels for the test.
+    texts = spark.createDataFrame([("a", "x"), ("b", None), ("c", "y"), ("d", "z"), ("e", "w"), ("A", "v")], "id string, comment_text string")
+    rest = ["0"] * 5
+    labels = spark.createDataFrame(
+        [("a", "-1", *rest), ("b", " 1 ", *rest), ("c", "x", *rest), ("d", "1.0", *rest), ("e", "0", "oops", "0", "0", "0", "0"), ("f", "1", *rest)],
+        "id string, " + ", ".join(f"{c} string" for c in LABELS),
+    )
+    got = {r.id: r for r in scored_rows(texts, labels).collect()}
+    assert set(got) == {"b", "e"}
+    assert got["b"].toxic == 1 and got["b"].comment_text is None
+    assert got["e"].severe_toxic is None and got["e"].toxic == 0
+    casted = cast_labels(labels).where("id = 'd'").first()
+    assert casted.toxic is None and casted.obscene == 0

@@ -223,11 +223,20 @@ def comment_hashed_term_counts(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def comment_idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """IDF per bucket 0..999 fitted on the training comments (minimum document frequency 5)."""
-    model, _ = _tfidf_train(spark, tables_dir)
-    idf = model.stages[-1]
-    rows = [(i, int(df), float(w)) for i, (df, w) in enumerate(zip(idf.docFreq, idf.idf.toArray()))]
-    return spark.createDataFrame(rows, "bucket int, doc_freq long, idf double")
+    """IDF per bucket 0..999 fitted on the training comments (minimum document frequency 5).
+
+    ``idf`` comes from the fitted model (one value per bucket). ``doc_freq`` is counted from the
+    term-count rows, because the model reports 0 for buckets below the minimum.
+    """
+    model, feats = _tfidf_train(spark, tables_dir)
+    weights = model.stages[-1].idf.toArray()
+    idf = spark.createDataFrame([(i, float(w)) for i, w in enumerate(weights)], "bucket int, idf double")
+    doc_freq = sparse_entries(feats, ["id"], "tf", "count").groupBy("bucket").agg(
+        F.count(F.lit(1)).cast("long").alias("doc_freq")
+    )
+    return idf.join(doc_freq, on="bucket", how="left").select(
+        "bucket", F.coalesce("doc_freq", F.lit(0).cast("long")).alias("doc_freq"), "idf"
+    )
 
 
 def comment_tfidf_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -157,3 +157,19 @@ def test_tolerance_stops_early_and_vector_mean(spark, sf001):
     assert row.n == len(pdf) and row.mean == pytest.approx(list(pdf[planted.COORDS].mean()))
     empty = planted.vector_mean(data.where(F.lit(False)), "features").first()
     assert empty.n == 0 and empty.mean is None
+
+
+def test_estimator_defaults_setters_and_copies(spark, sf001):
+    est = LogisticGDRegression()
+    assert (est.getMaxIter(), est.getStepSize(), est.getTol(), est.getLabelCol()) == (1000, 0.75, 0.0, "label")
+    lin = LinearGDRegression().setLabelCol("y_linear").setMaxIter(10)
+    assert (lin.getMaxIter(), lin.getStepSize(), lin.getLabelCol()) == (10, 0.05, "y_linear")
+    copied = lin.copy({lin.maxIter: 20, lin.stepSize: 1.0})
+    assert (copied.getMaxIter(), copied.getStepSize(), copied.getLabelCol()) == (20, 1.0, "y_linear")
+    assert (lin.getMaxIter(), lin.getStepSize()) == (10, 0.05) and copied.uid == lin.uid
+    data, _ = _planted(spark, sf001)
+    model = copied.fit(data)
+    assert model.getMaxIter() == 20 and model.getPredictionCol() == "prediction"
+    assert model.copy().weights == model.weights
+    with pytest.raises(TypeError):
+        model.transform(data.withColumn("features", F.lit(1.0)))

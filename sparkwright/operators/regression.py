@@ -72,17 +72,22 @@ def contiguous_folds(df: DataFrame, order: str, k: int, fold: str = "fold") -> t
     return positioned.withColumn(fold, f).drop("_pos"), n
 
 
-def kfold_mae(df: DataFrame, order: str, features: Sequence[str], label: str, k: int = 5) -> list[tuple[int, int, int, float]]:
-    """Per fold: ``(fold, n_train, n_valid, mae)`` of a least-squares fit on the other rows.
-
-    One pass gathers per-fold sums; the k fits are solved on the driver; a second pass scores every
-    validation row with its fold's weights inside one expression (no join).
+def kfold_with_full_fit(
+    df: DataFrame, order: str, features: Sequence[str], label: str, k: int = 5
+) -> tuple[list[tuple[int, int, int, float]], np.ndarray, float]:
+    """k-fold validation and the fit on all rows from the same two passes.
+
+    Returns ``[(fold, n_train, n_valid, mae)]``, the weights fitted on all rows and their mean
+    absolute error on all rows. One pass gathers per-fold sums (their total is the full fit's
+    statistics); the k + 1 systems are solved on the driver; a second pass scores every row with
+    its fold's weights and with the full weights inside one expression (no join).
     """
     folded, n = contiguous_folds(df, order, k)
     d = len(features)
     per_fold = {r["fold"]: _unpack(r, d) for r in folded.groupBy("fold").agg(*_gram_aggs(features, label)).collect()}
     total_xtx = sum(v[1] for v in per_fold.values())
     total_xty = sum(v[2] for v in per_fold.values())
+    full = solve_normal_equations(total_xtx, total_xty)
     weights = {}
     for i in range(1, k + 1):
         _, xtx, xty = per_fold[i]
@@ -91,14 +96,24 @@ def kfold_mae(df: DataFrame, order: str, features: Sequence[str], label: str, k:
     for i in range(1, k + 1):
         expr = dot(list(features), list(weights[i]))
         pred = F.when(F.col("fold") == i, expr) if pred is None else pred.when(F.col("fold") == i, expr)
-    maes = {
-        r["fold"]: r["mae"]
-        for r in folded.where(F.col("fold") > 0)
-        .groupBy("fold")
-        .agg(F.avg(F.abs(F.col(label) - pred)).alias("mae"))
+    y = F.col(label)
+    errors = {
+        r["fold"]: (r["fold_err"], r["full_err"])
+        for r in folded.groupBy("fold")
+        .agg(
+            F.sum(F.abs(y - pred)).alias("fold_err"),
+            F.sum(F.abs(y - dot(list(features), list(full)))).alias("full_err"),
+        )
         .collect()
     }
-    return [(i, n - per_fold[i][0], per_fold[i][0], float(maes[i])) for i in range(1, k + 1)]
+    folds = [(i, n - per_fold[i][0], per_fold[i][0], float(errors[i][0]) / per_fold[i][0]) for i in range(1, k + 1)]
+    train_mae = sum(e[1] for e in errors.values()) / n
+    return folds, full, float(train_mae)
+
+
+def kfold_mae(df: DataFrame, order: str, features: Sequence[str], label: str, k: int = 5) -> list[tuple[int, int, int, float]]:
+    """Per fold: ``(fold, n_train, n_valid, mae)`` of a least-squares fit on the other rows."""
+    return kfold_with_full_fit(df, order, features, label, k)[0]
 
 
 def reject_reason(columns: Sequence[str]) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sparkwright.functions.linalg import dot
 from sparkwright.operators.evaluation import mean_absolute_error
 from sparkwright.operators.prepare import split_features_label as _split
-from sparkwright.operators.regression import kfold_mae, ols_fit, split_valid_rows
+from sparkwright.operators.regression import kfold_mae, kfold_with_full_fit, ols_fit, split_valid_rows
 from sparkwright.sources.csv import read_lines, write_lines
 from sparkwright.sources.tables import read_table
 from sparkwright.workspace import fresh_folder
@@ -123,13 +123,8 @@ def concrete_strength_regression_job(
     Returns ``(metric, value)`` rows: ``fold_1_mae`` .. ``fold_k_mae`` and ``train_mae``.
     """
     output = output or fresh_folder(spark, "concrete-job")
-    train = validated_rows(mixes(spark, tables_dir), f"{output}/rejected").cache()
-    try:
-        folds = kfold_mae(train, "row_no", FEATURES, LABEL, k)
-        w = ols_fit(train, FEATURES, LABEL)
-        train_mae = mean_absolute_error(train, LABEL, dot(FEATURES, list(w))).first()["mae"]
-    finally:
-        train.unpersist()
+    train = validated_rows(mixes(spark, tables_dir), f"{output}/rejected")
+    folds, w, train_mae = kfold_with_full_fit(train, "row_no", FEATURES, LABEL, k)
     preds = holdout(spark, tables_dir).select("row_no", dot(FEATURES, list(w)).alias("prediction"))
     write_lines(preds, ["row_no"], "prediction", f"{output}/predictions")
     metrics = [(f"fold_{i}_mae", float(m)) for i, _, _, m in folds] + [("train_mae", float(train_mae))]

@@ -177,3 +177,65 @@ def gd_estimator_in_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     chain = Pipeline(stages=[assembler(), linear, logistic])
     data = points(spark, tables_dir)
     return chain.fit(data).transform(data).select("point_id", "linear_prediction", "probability")
+
+
+# --- the same gradient-descent updates in plain SQL (recursive CTEs) ------------------------------
+
+
+def _linear_steps_sql(steps: int, step: float) -> str:
+    """Final ``(w1, w2, w3, w4)`` of linear descent on ``y_linear`` via its sufficient statistics."""
+    return f"""
+WITH RECURSIVE g AS (
+  SELECT avg(x1*x1) g11, avg(x1*x2) g12, avg(x1*x3) g13, avg(x1) g14,
+         avg(x2*x2) g22, avg(x2*x3) g23, avg(x2) g24, avg(x3*x3) g33, avg(x3) g34,
+         avg(x1*y_linear) c1, avg(x2*y_linear) c2, avg(x3*y_linear) c3, avg(y_linear) c4
+  FROM planted_points),
+steps(i, w1, w2, w3, w4) AS (
+  SELECT 0, 0.0::DOUBLE, 0.0::DOUBLE, 0.0::DOUBLE, 0.0::DOUBLE
+  UNION ALL
+  SELECT i + 1,
+         w1 - {step} * (g11*w1 + g12*w2 + g13*w3 + g14*w4 - c1),
+         w2 - {step} * (g12*w1 + g22*w2 + g23*w3 + g24*w4 - c2),
+         w3 - {step} * (g13*w1 + g23*w2 + g33*w3 + g34*w4 - c3),
+         w4 - {step} * (g14*w1 + g24*w2 + g34*w3 + w4 - c4)
+  FROM steps, g WHERE i < {steps})
+SELECT w1, w2, w3, w4 FROM steps WHERE i = {steps}
+"""
+
+
+def _logistic_steps_sql(steps: int, step: float) -> str:
+    """Final ``(w1, w2, w3, w4)`` of logistic descent on ``p_logistic``, one aggregate per step."""
+    s = "(1 / (1 + exp(-(x1*w1 + x2*w2 + x3*w3 + w4))) - p_logistic)"
+    return f"""
+WITH RECURSIVE steps(i, w1, w2, w3, w4) AS (
+  SELECT 0, 0.0::DOUBLE, 0.0::DOUBLE, 0.0::DOUBLE, 0.0::DOUBLE
+  UNION ALL
+  SELECT any_value(i) + 1,
+         any_value(w1) - {step} * avg(x1 * {s}),
+         any_value(w2) - {step} * avg(x2 * {s}),
+         any_value(w3) - {step} * avg(x3 * {s}),
+         any_value(w4) - {step} * avg({s})
+  FROM steps, planted_points WHERE i < {steps} GROUP BY i)
+SELECT w1, w2, w3, w4 FROM steps WHERE i = {steps}
+"""
+
+
+def _coefficient_rows_sql(weights_sql: str) -> str:
+    return (
+        f"WITH w AS ({weights_sql}) "
+        "SELECT 'x1' AS coefficient, w1 AS value FROM w UNION ALL SELECT 'x2', w2 FROM w "
+        "UNION ALL SELECT 'x3', w3 FROM w UNION ALL SELECT 'bias', w4 FROM w"
+    )
+
+
+LINEAR_GD_ESTIMATOR_FIT_SQL = _coefficient_rows_sql(_linear_steps_sql(1500, 0.05))
+LINEAR_GD_100_STEPS_SQL = _coefficient_rows_sql(_linear_steps_sql(100, 1.0))
+LOGISTIC_GD_ESTIMATOR_FIT_SQL = _coefficient_rows_sql(_logistic_steps_sql(1000, 0.75))
+LINEAR_GD_ROUNDTRIP_PREDICTIONS_SQL = (
+    f"WITH w AS ({_linear_steps_sql(100, 1.0)}) "
+    "SELECT point_id, x1 * w1 + x2 * w2 + x3 * w3 + w4 AS prediction FROM planted_points, w"
+)
+LOGISTIC_GD_ROUNDTRIP_PROBABILITIES_SQL = (
+    f"WITH w AS ({_logistic_steps_sql(1000, 0.75)}) "
+    "SELECT point_id, 1.0 / (1.0 + exp(-(x1 * w1 + x2 * w2 + x3 * w3 + w4))) AS probability FROM planted_points, w"
+)

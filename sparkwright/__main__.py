@@ -5,7 +5,7 @@
 
 The job is ``<module>.<function>`` from ``sparkwright.plans`` (or ``running.<function>`` from
 ``sparkwright.streaming``); every job takes the session and the tables folder. ``--out`` writes the
-result as Parquet (overwriting); otherwise the first rows are printed.
+result as Parquet to a path that must not exist yet; otherwise the first rows are printed.
 """
 
 from __future__ import annotations
@@ -31,14 +31,14 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m sparkwright", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="<module>.<job>, e.g. listings.listing_price_variance_job")
     parser.add_argument("tables_dir", help="folder holding one <table>.parquet per table")
-    parser.add_argument("--out", help="write the result here as Parquet instead of printing it")
+    parser.add_argument("--out", help="write the result here as Parquet (a new path) instead of printing it")
     parser.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
     args = parser.parse_args(argv)
     job = resolve(args.job)
     spark = SparkSession.builder.appName(f"sparkwright {args.job}").getOrCreate()
     result = job(spark, args.tables_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

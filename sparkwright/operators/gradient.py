@@ -298,7 +298,7 @@ class _GDModelWriter(MLWriter):
         DefaultParamsWriter.saveMetadata(self.instance, path, self.sparkSession.sparkContext)
         self.sparkSession.createDataFrame(
             [(self.instance.weights, self.instance.bias)], "weights array<double>, bias double"
-        ).write.mode("overwrite").parquet(f"{path}/data")
+        ).write.mode("errorifexists").parquet(f"{path}/data")
 
 
 class _GDModelReader(MLReader):

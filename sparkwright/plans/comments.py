@@ -306,8 +306,8 @@ def run_classifiers(
 ) -> ClassifierRun:
     """Fit the featurizer on training comments, one classifier per label, and score held-out rows.
 
-    With ``model_dir``, the fitted featurizer and all per-label classifiers are saved there together
-    as one ``PipelineModel``, which scores raw comments in one ``transform``.
+    With ``model_dir`` (which must not exist), the fitted featurizer and all per-label classifiers
+    are saved there together as one ``PipelineModel``, which scores raw comments in one ``transform``.
     """
     cores = spark.sparkContext.defaultParallelism
     train = spread(cast_labels(data.train), cores)
@@ -324,7 +324,7 @@ def run_classifiers(
         train_features.unpersist()
         tokens.unpersist()
     if model_dir is not None:
-        PipelineModel(stages=[features, classifiers]).write().overwrite().save(model_dir)
+        PipelineModel(stages=[features, classifiers]).write().save(model_dir)
     held_out = spread(data.scored, cores)
     scored = classifiers.transform(features.transform(held_out)).persist(StorageLevel.MEMORY_AND_DISK)
     return ClassifierRun(features, classifiers, scored, long_scores(scored, labels))

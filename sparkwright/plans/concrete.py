@@ -36,14 +36,14 @@ def validated_rows(df: DataFrame, quarantine: str | None = None) -> DataFrame:
     """Rows fit for regression; rejected rows ``(row_no, reason)`` go to ``quarantine`` if given."""
     accepted, rejected = split_valid_rows(df, FEATURES + [LABEL])
     if quarantine is not None:
-        rejected.select("row_no", "reason").write.mode("overwrite").parquet(quarantine)
+        rejected.select("row_no", "reason").write.mode("errorifexists").parquet(quarantine)
     return accepted
 
 
-def concrete_row_validation(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Rejected training rows with the reason ('missing_value' or 'not_finite'), as stored in the
-    quarantine table."""
-    quarantine = quarantine or fresh_folder(spark, "concrete-quarantine")
+def concrete_row_validation(spark: SparkSession, tables_dir: str, parent: str | None = None) -> DataFrame:
+    """Rejected training rows with the reason ('missing_value' or 'not_finite'), as stored in a new
+    quarantine table under ``parent`` (default: the checkpoint folder)."""
+    quarantine = fresh_folder(spark, "concrete-quarantine", parent)
     validated_rows(mixes(spark, tables_dir), quarantine)
     return spark.read.parquet(quarantine)
 
@@ -109,7 +109,8 @@ def write_holdout_predictions(spark: SparkSession, tables_dir: str, path: str) -
 
 
 def predictions_csv_write(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Write the holdout predictions as a line file and read them back as ``(line_no, prediction)``."""
+    """Write the holdout predictions as a line file at ``path`` (which must not exist; default: a
+    new folder under the checkpoint folder) and read them back as ``(line_no, prediction)``."""
     path = path or fresh_folder(spark, "concrete-predictions")
     write_holdout_predictions(spark, tables_dir, path)
     return read_lines(spark, path).select("line_no", F.col("value").cast("double").alias("prediction"))
@@ -120,7 +121,9 @@ def concrete_strength_regression_job(
 ) -> DataFrame:
     """Validate rows, k-fold validation, fit on all rows, training error, write holdout predictions.
 
-    Returns ``(metric, value)`` rows: ``fold_1_mae`` .. ``fold_k_mae`` and ``train_mae``.
+    Under ``output`` (which must not exist; default: a new folder under the checkpoint folder) the
+    job writes ``rejected/`` (quarantined rows) and ``predictions/`` (one value per line). Returns
+    ``(metric, value)`` rows: ``fold_1_mae`` .. ``fold_k_mae`` and ``train_mae``.
     """
     output = output or fresh_folder(spark, "concrete-job")
     train = validated_rows(mixes(spark, tables_dir), f"{output}/rejected")

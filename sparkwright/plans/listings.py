@@ -187,7 +187,7 @@ def resumable_price_moments(
         groups = [names[i : i + files_per_commit] for i in range(0, len(names), files_per_commit)]
     for names in groups:
         part = pending if names is None else pending.where(F.col(FILE).isin(names))
-        file_partials(part).write.mode("overwrite").parquet(f"{store}/commit={uuid.uuid4().hex}")
+        file_partials(part).write.mode("errorifexists").parquet(f"{store}/commit={uuid.uuid4().hex}")
     stored = stored_partials(spark, store)
     if stored is None:
         stored = spark.createDataFrame([], "source_file string, n long, mean double, variance double")

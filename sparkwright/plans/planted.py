@@ -131,33 +131,37 @@ def _roundtrip(spark: SparkSession, tables_dir: str, estimator, folder: str) ->
     return fitted.transform(data), reloaded.transform(data)
 
 
-def linear_gd_saved_model_roundtrip(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """Save an unfitted assembler + linear estimator chain, reload, fit, save, reload and score."""
-    folder = folder or fresh_folder(spark, "linear-chain")
+def linear_gd_saved_model_roundtrip(spark: SparkSession, tables_dir: str, parent: str | None = None) -> DataFrame:
+    """Save an unfitted assembler + linear estimator chain, reload, fit, save, reload and score.
+
+    Saves go to a new folder under ``parent`` (default: the checkpoint folder)."""
+    folder = fresh_folder(spark, "linear-chain", parent)
     _, scored = _roundtrip(spark, tables_dir, LinearGDRegression(labelCol="y_linear", maxIter=100, stepSize=1.0), folder)
     return scored.select("point_id", "prediction")
 
 
-def logistic_gd_saved_model_roundtrip(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """Save an unfitted assembler + logistic estimator chain, reload, fit, save, reload and score."""
-    folder = folder or fresh_folder(spark, "logistic-chain")
+def logistic_gd_saved_model_roundtrip(spark: SparkSession, tables_dir: str, parent: str | None = None) -> DataFrame:
+    """Save an unfitted assembler + logistic estimator chain, reload, fit, save, reload and score.
+
+    Saves go to a new folder under ``parent`` (default: the checkpoint folder)."""
+    folder = fresh_folder(spark, "logistic-chain", parent)
     estimator = LogisticGDRegression(labelCol="p_logistic", predictionCol="probability")
     _, scored = _roundtrip(spark, tables_dir, estimator, folder)
     return scored.select("point_id", "probability")
 
 
-def gd_estimator_save_load(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+def gd_estimator_save_load(spark: SparkSession, tables_dir: str, parent: str | None = None) -> DataFrame:
     """Save an unfitted linear estimator (100 steps of 1.0), load it and fit the loaded copy."""
-    folder = folder or fresh_folder(spark, "linear-estimator")
+    folder = fresh_folder(spark, "linear-estimator", parent)
     LinearGDRegression(labelCol="y_linear", maxIter=100, stepSize=1.0).write().overwrite().save(folder)
     loaded = LinearGDRegression.load(folder)
     model = loaded.fit(assembler().transform(points(spark, tables_dir)))
     return _coefficients(spark, model)
 
 
-def gd_model_save_load(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+def gd_model_save_load(spark: SparkSession, tables_dir: str, parent: str | None = None) -> DataFrame:
     """Fit the logistic estimator, save the model, and load it in a new session object."""
-    folder = folder or fresh_folder(spark, "logistic-model")
+    folder = fresh_folder(spark, "logistic-model", parent)
     model = LogisticGDRegression(labelCol="p_logistic").fit(assembler().transform(points(spark, tables_dir)))
     model.write().overwrite().save(folder)
     other = spark.newSession()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -23,11 +25,14 @@ def load_table_overwrite(
     location: str,
     sep: str = ",",
 ) -> DataFrame:
-    """Create ``table`` at ``location`` from a delimited text file and replace its contents.
+    """Create ``table`` under ``location`` from a delimited text file and replace its contents.
 
     The text is read with ``delimited_table_scan`` (one header line skipped, no quote handling).
-    Loading again overwrites, never appends. Returns the table as stored.
+    Every load writes a new sub-folder of ``location`` and points the (external) table at it, so a
+    second load replaces the table's rows, never appends, and no earlier files are deleted.
+    Returns the table as stored.
     """
     rows = delimited_table_scan(spark, source_path, schema, sep=sep)
-    rows.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(table)
+    version = f"{location.rstrip('/')}/load-{uuid.uuid4().hex}"
+    rows.write.mode("overwrite").format("parquet").option("path", version).saveAsTable(table)
     return spark.table(table)

@@ -32,6 +32,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or conf
 
 
-def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused folder path under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+def fresh_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> str:
+    """A new, unused folder path under ``parent`` (default: the shared checkpoint folder).
+
+    Jobs write with overwrite only into folders made this way in the same run, so an existing path
+    is never removed.
+    """
+    root = parent if parent is not None else checkpoint_root(spark)
+    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -420,3 +420,108 @@ def binned_auc_per_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 def prediction_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean, stddev, min and max of each label's held-out 0/1 predictions."""
     return prediction_summary(_multilabel(spark, tables_dir).long_scores)
+
+
+# --- the hashed features in plain SQL ------------------------------------------------------------
+#
+# MurmurHash3 x86 32-bit (seed 42) over each token's UTF-8 bytes, written with 64-bit unsigned
+# arithmetic modulo 2^32 so that SQL engines without 32-bit wrap-around compute the same buckets.
+
+_MOD32 = "4294967296"
+
+
+def _mul32(x: str, c: int) -> str:
+    return f"((({x}) * {c}::UBIGINT) % {_MOD32})"
+
+
+def _rotl32(x: str, r: int) -> str:
+    return f"(((({x}) << {r}) | (({x}) >> {32 - r})) % {_MOD32})"
+
+
+def _byte_hex(j: str) -> str:
+    return f"substr(hx, 2 * ({j}) + 1, 2)"
+
+
+def _block_k1(k: str) -> str:
+    # Murmur3 constants c1 = 0xcc9e2d51, c2 = 0x1b873593.
+    return _mul32(_rotl32(_mul32(k, 0xCC9E2D51), 15), 0x1B873593)
+
+
+def murmur3_buckets_sql(tokens_sql: str, sizes: tuple[int, ...]) -> str:
+    """``(token, bucket_<m>...)`` for the distinct ``token`` values of ``tokens_sql``."""
+    block = (
+        "CAST('0x' || " + " || ".join(_byte_hex(f"4 * i + {j}") for j in (3, 2, 1, 0)) + " AS UBIGINT)"
+    )
+    tail = (
+        "CASE len % 4 WHEN 1 THEN " + _byte_hex("len // 4 * 4")
+        + " WHEN 2 THEN " + _byte_hex("len // 4 * 4 + 1") + " || " + _byte_hex("len // 4 * 4")
+        + " WHEN 3 THEN " + _byte_hex("len // 4 * 4 + 2") + " || " + _byte_hex("len // 4 * 4 + 1")
+        + " || " + _byte_hex("len // 4 * 4") + " END"
+    )
+    step = f"(({_rotl32('xor(h, k1)', 13)} * 5 + 3864292196) % {_MOD32})"  # 0xe6546b64
+    buckets = ", ".join(
+        f"CAST(((signed % {m}) + {m}) % {m} AS INTEGER) AS bucket_{m}" for m in sizes
+    )
+    return f"""
+WITH tok AS (SELECT DISTINCT token FROM ({tokens_sql}) WHERE token IS NOT NULL),
+b AS (SELECT token, hex(encode(token)) AS hx, octet_length(encode(token)) AS len FROM tok),
+k AS (SELECT token, len, hx,
+             list_transform(range(0, len // 4), lambda i: {_block_k1(block)}) AS k1s,
+             {tail} AS tail_hex
+      FROM b),
+h1 AS (SELECT token, len, tail_hex,
+              list_reduce(k1s, lambda h, k1: {step}, 42::UBIGINT) AS h FROM k),
+h2 AS (SELECT token, len,
+              CASE WHEN tail_hex IS NULL THEN h
+                   ELSE xor(h, {_block_k1("CAST('0x' || tail_hex AS UBIGINT)")}) END AS h FROM h1),
+h3 AS (SELECT token, xor(h, len::UBIGINT) AS h FROM h2),
+h4 AS (SELECT token, {_mul32('xor(h, h >> 16)', 0x85EBCA6B)} AS h FROM h3),
+h5 AS (SELECT token, {_mul32('xor(h, h >> 13)', 0xC2B2AE35)} AS h FROM h4),
+h6 AS (SELECT token, xor(h, h >> 16) AS h FROM h5),
+s AS (SELECT token, CASE WHEN h >= 2147483648 THEN h::BIGINT - 4294967296 ELSE h::BIGINT END AS signed FROM h6)
+SELECT token, {buckets} FROM s
+"""
+
+
+_TRAIN_TOKENS_SQL = "SELECT id, unnest(filtered) AS token FROM (" + COMMENT_FILTERED_TOKENS_SQL + ")"
+_SCORED_TOKENS_SQL = (
+    "SELECT id, unnest(list_filter(regexp_split_to_array(lower(coalesce(comment_text, '')), '[^a-z0-9_]'), "
+    "lambda x: x <> '' AND x NOT IN ('http', 'https', 'amp', 'rt', 't', 'c', 'the'))) AS token "
+    "FROM (" + SCORED_TEST_ROWS_SQL + ")"
+)
+
+TOKEN_HASH_BUCKETS_SQL = (
+    "SELECT token, bucket_100, bucket_1000 FROM ("
+    + murmur3_buckets_sql("SELECT token FROM (" + _TRAIN_TOKENS_SQL + ")", (100, 1000))
+    + ")"
+)
+
+
+def _term_counts_sql(tokens_sql: str) -> str:
+    return (
+        f"WITH t AS ({tokens_sql}), hb AS ({murmur3_buckets_sql('SELECT token FROM t', (1000,))}) "
+        "SELECT t.id, hb.bucket_1000 AS bucket, CAST(count(*) AS DOUBLE) AS count "
+        "FROM t JOIN hb ON t.token = hb.token GROUP BY t.id, hb.bucket_1000"
+    )
+
+
+COMMENT_HASHED_TERM_COUNTS_SQL = _term_counts_sql(_TRAIN_TOKENS_SQL)
+
+COMMENT_IDF_WEIGHTS_SQL = (
+    f"WITH c AS ({COMMENT_HASHED_TERM_COUNTS_SQL}), "
+    "df AS (SELECT bucket, count(*) AS doc_freq FROM c GROUP BY bucket), "
+    "m AS (SELECT count(*) AS m FROM comments_train) "
+    "SELECT CAST(r.range AS INTEGER) AS bucket, CAST(coalesce(df.doc_freq, 0) AS BIGINT) AS doc_freq, "
+    "CASE WHEN coalesce(df.doc_freq, 0) >= 5 THEN ln((m.m + 1.0) / (df.doc_freq + 1.0)) ELSE 0.0 END AS idf "
+    "FROM range(1000) r LEFT JOIN df ON df.bucket = r.range CROSS JOIN m"
+)
+
+COMMENT_TFIDF_VECTORS_SQL = (
+    f"WITH c AS ({COMMENT_HASHED_TERM_COUNTS_SQL}), w AS ({COMMENT_IDF_WEIGHTS_SQL}) "
+    "SELECT c.id, c.bucket, c.count * w.idf AS value FROM c JOIN w ON c.bucket = w.bucket"
+)
+
+TFIDF_FEATURES_TRAIN_TO_TEST_SQL = (
+    f"WITH c AS ({_term_counts_sql(_SCORED_TOKENS_SQL)}), w AS ({COMMENT_IDF_WEIGHTS_SQL}) "
+    "SELECT c.id, c.bucket, c.count * w.idf AS value FROM c JOIN w ON c.bucket = w.bucket"
+)

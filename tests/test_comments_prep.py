@@ -18,6 +18,11 @@ CASES = [
     (C.comment_table_shapes, C.COMMENT_TABLE_SHAPES_SQL),
     (C.comment_tokens, C.COMMENT_TOKENS_SQL),
     (C.comment_filtered_tokens, C.COMMENT_FILTERED_TOKENS_SQL),
+    (C.token_hash_buckets, C.TOKEN_HASH_BUCKETS_SQL),
+    (C.comment_hashed_term_counts, C.COMMENT_HASHED_TERM_COUNTS_SQL),
+    (C.comment_idf_weights, C.COMMENT_IDF_WEIGHTS_SQL),
+    (C.comment_tfidf_vectors, C.COMMENT_TFIDF_VECTORS_SQL),
+    (C.tfidf_features_train_to_test, C.TFIDF_FEATURES_TRAIN_TO_TEST_SQL),
 ]
 
 

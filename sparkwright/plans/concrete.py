@@ -132,3 +132,96 @@ def concrete_strength_regression_job(
     write_lines(preds, ["row_no"], "prediction", f"{output}/predictions")
     metrics = [(f"fold_{i}_mae", float(m)) for i, _, _, m in folds] + [("train_mae", float(train_mae))]
     return spark.createDataFrame(metrics, "metric string, value double")
+
+
+# --- the same least squares in plain SQL ---------------------------------------------------------
+#
+# The normal equations X'X w = X'y are built as an augmented d x (d+1) matrix per group and solved
+# by Gauss-Jordan elimination in a recursive query (X'X is positive definite, so no pivoting).
+
+_COLS = FEATURES + [LABEL]
+_D = len(FEATURES)
+
+_VALID_SQL = (
+    "SELECT * FROM concrete_mixes WHERE "
+    + " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c}) AND NOT isinf({c})" for c in _COLS)
+)
+
+
+def _augmented_sums(prefix: str = "") -> str:
+    rows = []
+    for fi in FEATURES:
+        rows.append("[" + ", ".join(f"sum({prefix}{fi} * {prefix}{c})" for c in _COLS) + "]")
+    return "[" + ", ".join(rows) + "]"
+
+
+def _solve_sql(stats_sql: str) -> str:
+    """``(g, w)`` for every group ``g`` of ``stats_sql`` (columns ``g``, ``a``: augmented sums)."""
+    d, e = _D, _D + 1
+    return f"""
+WITH RECURSIVE gj(g, k, a) AS (
+  SELECT g, 0, a FROM ({stats_sql})
+  UNION ALL
+  SELECT g, k + 1, list_transform(range({d}), lambda i:
+      CASE WHEN i = k THEN list_transform(a[k + 1], lambda v: v / a[k + 1][k + 1])
+           ELSE list_transform(range({e}), lambda j: a[i + 1][j + 1] - a[i + 1][k + 1] / a[k + 1][k + 1] * a[k + 1][j + 1])
+      END)
+  FROM gj WHERE k < {d})
+SELECT g, list_transform(range({d}), lambda i: a[i + 1][{e}]) AS w FROM gj WHERE k = {d}
+"""
+
+
+def _dot_sql(row: str, w: str) -> str:
+    return " + ".join(f"{row}{c} * {w}[{i + 1}]" for i, c in enumerate(FEATURES))
+
+
+_WEIGHTS_SQL = _solve_sql(f"SELECT 0 AS g, {_augmented_sums()} AS a FROM ({_VALID_SQL})")
+
+CONCRETE_OLS_WEIGHTS_SQL = (
+    f"WITH s AS ({_WEIGHTS_SQL}) SELECT f.name AS feature, s.w[f.pos] AS weight FROM s, "
+    "(SELECT * FROM (VALUES " + ", ".join(f"('{c}', {i + 1})" for i, c in enumerate(FEATURES)) + ") t(name, pos)) f"
+)
+
+CONCRETE_OLS_PREDICTIONS_SQL = (
+    f"WITH s AS ({_WEIGHTS_SQL}) SELECT h.row_no, {_dot_sql('h.', 's.w')} AS prediction FROM concrete_holdout h, s"
+)
+
+CONCRETE_TRAINING_MAE_SQL = (
+    f"WITH s AS ({_WEIGHTS_SQL}) SELECT CAST(count(*) AS BIGINT) AS n, "
+    f"avg(abs(t.strength - ({_dot_sql('t.', 's.w')}))) AS mae FROM ({_VALID_SQL}) t, s"
+)
+
+CONCRETE_HOLDOUT_MAE_SQL = (
+    f"WITH s AS ({_WEIGHTS_SQL}) SELECT CAST(count(*) AS BIGINT) AS n, "
+    f"avg(abs(h.strength - ({_dot_sql('h.', 's.w')}))) AS mae FROM concrete_holdout h, s"
+)
+
+PREDICTIONS_CSV_WRITE_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY row_no) AS BIGINT) AS line_no, prediction FROM ("
+    + CONCRETE_OLS_PREDICTIONS_SQL + ")"
+)
+
+_FOLDED_SQL = (
+    f"WITH v AS (SELECT *, row_number() OVER (ORDER BY row_no) - 1 AS pos, count(*) OVER () AS n FROM ({_VALID_SQL})) "
+    "SELECT *, CASE WHEN pos < 5 * (n // 5) THEN CAST(pos // (n // 5) AS INTEGER) + 1 ELSE 0 END AS fold FROM v"
+)
+
+_FOLD_WEIGHTS_SQL = _solve_sql(
+    f"WITH f AS ({_FOLDED_SQL}), "
+    f"per AS (SELECT fold, {_augmented_sums()} AS a FROM f GROUP BY fold), "
+    f"tot AS (SELECT {_augmented_sums()} AS a FROM f) "
+    f"SELECT per.fold AS g, list_transform(range({_D}), lambda r: list_transform(range({_D + 1}), "
+    "lambda c: tot.a[r + 1][c + 1] - per.a[r + 1][c + 1])) AS a FROM per, tot WHERE per.fold > 0"
+)
+
+CONCRETE_KFOLD_MAE_SQL = (
+    f"WITH f AS ({_FOLDED_SQL}), w AS ({_FOLD_WEIGHTS_SQL}) "
+    "SELECT CAST(f.fold AS INTEGER) AS fold, CAST(max(f.n) - count(*) AS BIGINT) AS n_train, "
+    f"CAST(count(*) AS BIGINT) AS n_valid, avg(abs(f.strength - ({_dot_sql('f.', 'w.w')}))) AS mae "
+    "FROM f JOIN w ON f.fold = w.g GROUP BY f.fold"
+)
+
+CONCRETE_STRENGTH_REGRESSION_JOB_SQL = (
+    f"SELECT 'fold_' || fold || '_mae' AS metric, mae AS value FROM ({CONCRETE_KFOLD_MAE_SQL}) "
+    f"UNION ALL SELECT 'train_mae', mae FROM ({CONCRETE_TRAINING_MAE_SQL})"
+)

@@ -243,3 +243,10 @@ LOGISTIC_GD_ROUNDTRIP_PROBABILITIES_SQL = (
     f"WITH w AS ({_logistic_steps_sql(1000, 0.75)}) "
     "SELECT point_id, 1.0 / (1.0 + exp(-(x1 * w1 + x2 * w2 + x3 * w3 + w4))) AS probability FROM planted_points, w"
 )
+GD_ESTIMATOR_IN_CHAIN_SQL = (
+    f"WITH lw AS ({_linear_steps_sql(1500, 0.05)}), "
+    f"gw AS ({_logistic_steps_sql(300, 0.75)}) "
+    "SELECT point_id, x1 * lw.w1 + x2 * lw.w2 + x3 * lw.w3 + lw.w4 AS linear_prediction, "
+    "1.0 / (1.0 + exp(-(x1 * gw.w1 + x2 * gw.w2 + x3 * gw.w3 + gw.w4))) AS probability "
+    "FROM planted_points, lw, gw"
+)

@@ -23,6 +23,7 @@ CASES = [
     (P.gd_model_save_load, P.LOGISTIC_GD_ESTIMATOR_FIT_SQL),
     (P.linear_gd_saved_model_roundtrip, P.LINEAR_GD_ROUNDTRIP_PREDICTIONS_SQL),
     (P.logistic_gd_saved_model_roundtrip, P.LOGISTIC_GD_ROUNDTRIP_PROBABILITIES_SQL),
+    (P.gd_estimator_in_chain, P.GD_ESTIMATOR_IN_CHAIN_SQL),
 ]
 
 

@@ -325,7 +325,8 @@ def run_classifiers(
         tokens.unpersist()
     if model_dir is not None:
         PipelineModel(stages=[features, classifiers]).write().save(model_dir)
-    held_out = spread(data.scored, cores)
+    # Spread the test scan itself: asking a joined plan for its partitions would run its shuffles.
+    held_out = scored_rows(spread(data.test, cores), data.labels)
     scored = classifiers.transform(features.transform(held_out)).persist(StorageLevel.MEMORY_AND_DISK)
     return ClassifierRun(features, classifiers, scored, long_scores(scored, labels))
 

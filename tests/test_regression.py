@@ -173,3 +173,14 @@ def test_estimator_defaults_setters_and_copies(spark, sf001):
     assert model.copy().weights == model.weights
     with pytest.raises(TypeError):
         model.transform(data.withColumn("features", F.lit(1.0)))
+
+
+def test_wide_linear_path_matches_numpy(spark, sf001, monkeypatch):
+    from sparkwright.operators import gradient
+
+    data, pdf = _planted(spark, sf001)
+    x = pdf[planted.COORDS].to_numpy()
+    monkeypatch.setattr(gradient, "MAX_GRAM_FEATURES", 1)
+    monkeypatch.setattr(gradient._Blocks, "BLOCK_BYTES", 700 * 8 * 4)
+    model = LinearGDRegression(labelCol="y_linear", maxIter=12, stepSize=0.5).fit(data.repartition(2))
+    assert [*model.weights, model.bias] == pytest.approx(list(_numpy_gd(x, pdf.y_linear.to_numpy(), 12, 0.5, False)), abs=1e-9)

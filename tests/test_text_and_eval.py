@@ -123,3 +123,15 @@ def test_saved_multilabel_model_scores_like_the_run(spark, sf0001, scratch_dir):
     again = long_scores(reloaded.transform(data.scored), LABELS)
     assert sorted(run.long_scores.collect()) == sorted(again.collect())
     run.release()
+
+
+def test_word_vectors_repeat_with_the_fixed_seed(spark, sf0001):
+    from sparkwright.plans.comments import comments
+
+    train = comments(spark, sf0001).train
+    runs = []
+    for _ in range(2):
+        model, _, tokens = fit_features(word2vec_pipeline(vector_size=16, min_count=2), train)
+        tokens.unpersist()
+        runs.append({r.word: list(r.vector) for r in model.stages[-1].getVectors().collect()})
+    assert runs[0] and runs[0] == runs[1]

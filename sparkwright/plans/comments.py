@@ -383,6 +383,14 @@ def _multilabel(spark: SparkSession, tables_dir: str) -> ClassifierRun:
     return run_classifiers(spark, comments(spark, tables_dir), "tfidf_1000")
 
 
+def _stored(spark: SparkSession, run: ClassifierRun, result: DataFrame, purpose: str) -> DataFrame:
+    """Write ``result`` to a new table in the shared folder, release the run's cache, return the table."""
+    path = fresh_folder(spark, purpose)
+    result.write.mode("errorifexists").parquet(path)
+    run.release()
+    return spark.read.parquet(path)
+
+
 def multilabel_comment_scores(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Held-out scores of six per-label classifiers sharing 1,000-bucket TF-IDF features.
 
@@ -391,13 +399,13 @@ def multilabel_comment_scores(spark: SparkSession, tables_dir: str, model_dir: s
     """
     model_dir = model_dir or fresh_folder(spark, "multilabel-model")
     run = run_classifiers(spark, comments(spark, tables_dir), "tfidf_1000", model_dir=model_dir)
-    return run.long_scores
+    return _stored(spark, run, run.long_scores, "multilabel-scores")
 
 
 def toxic_l2_logistic_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One L2 logistic classifier for ``toxic`` on training TF-IDF; held-out scores per id."""
     run = run_classifiers(spark, comments(spark, tables_dir), "tfidf_1000", labels=("toxic",))
-    return run.scored.select("id", *score_columns("toxic"))
+    return _stored(spark, run, run.scored.select("id", *score_columns("toxic")), "toxic-scores")
 
 
 def heldout_auc_per_label(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -420,7 +428,8 @@ def binned_auc_per_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prediction_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean, stddev, min and max of each label's held-out 0/1 predictions."""
-    return prediction_summary(_multilabel(spark, tables_dir).long_scores)
+    run = _multilabel(spark, tables_dir)
+    return _stored(spark, run, prediction_summary(run.long_scores), "prediction-summary")
 
 
 # --- the hashed features in plain SQL ------------------------------------------------------------

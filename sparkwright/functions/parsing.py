@@ -9,12 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# One white-space character: ASCII white space, the separators U+001C-U+001F, NEL and every Unicode
+# space, line or paragraph separator (the characters Python's str.strip removes).
+WHITE_SPACE = r"[\t\n\x{0b}\f\r\x{1c}-\x{1f}\x{85}\p{Z}]"
+
 # A decimal number literal with optional surrounding white space: optional sign, digits with an
 # optional fraction (or a fraction alone), optional exponent. Examples: '95', ' 95 ', '95.50', '1.2e2'.
-DECIMAL_LITERAL = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
+DECIMAL_LITERAL = rf"^{WHITE_SPACE}*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?){WHITE_SPACE}*$"
 
 # An integer literal with optional surrounding white space.
-INT_LITERAL = r"^\s*([+-]?[0-9]+)\s*$"
+INT_LITERAL = rf"^{WHITE_SPACE}*([+-]?[0-9]+){WHITE_SPACE}*$"
 
 
 def _col(c: Column | str) -> Column:

@@ -36,6 +36,7 @@ from sparkwright.operators.text import (
     token_stages,
     word2vec_pipeline,
 )
+from sparkwright.functions.parsing import DECIMAL_LITERAL, INT_LITERAL
 from sparkwright.sources.csv import multiline_csv_scan
 from sparkwright.sources.tables import read_table
 from sparkwright.workspace import fresh_folder
@@ -96,7 +97,11 @@ def cast_comment_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cast_labels(comments(spark, tables_dir).train.select("id", *LABELS))
 
 
-_INT = "CASE WHEN regexp_matches({c}, '^\\s*[+-]?[0-9]+\\s*$') THEN TRY_CAST(trim({c}) AS INTEGER) END"
+def _braces(pattern: str) -> str:
+    return pattern.replace("{", "{{").replace("}", "}}")
+
+
+_INT = "TRY_CAST(regexp_extract({c}, '" + _braces(INT_LITERAL) + "', 1) AS INTEGER)"
 CAST_COMMENT_LABELS_SQL = (
     "SELECT id, " + ", ".join(_INT.format(c=c) + f" AS {c}" for c in LABELS) + " FROM comments_train"
 )
@@ -139,7 +144,7 @@ def describe_label_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return describe_text_columns(comments(spark, tables_dir).train, LABELS)
 
 
-_NUM = "TRY_CAST(CASE WHEN regexp_matches({c}, '^\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*$') THEN trim({c}) END AS DOUBLE)"
+_NUM = "TRY_CAST(regexp_extract({c}, '" + _braces(DECIMAL_LITERAL) + "', 1) AS DOUBLE)"
 DESCRIBE_LABEL_COLUMNS_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, CAST(count({c}) AS BIGINT) AS count, avg({_NUM.format(c=c)}) AS mean, "
     f"stddev_samp({_NUM.format(c=c)}) AS stddev, min({c}) AS min, max({c}) AS max FROM comments_train"

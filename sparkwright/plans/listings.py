@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwright.functions.parsing import decimal_literal
+from sparkwright.functions.parsing import DECIMAL_LITERAL, decimal_literal
 from sparkwright.operators.moments import column_moments, merge_moments, partial_moments
 from sparkwright.sources.tables import read_table
 from sparkwright.workspace import fresh_folder
@@ -30,11 +30,11 @@ def parsed_prices(listings: DataFrame, keep: tuple[str, ...] = ("listing_id", FI
     )
 
 
-_PRICE_VALUES_SQL = """
+_PRICE_VALUES_SQL = f"""
 SELECT listing_id, source_file, room_type,
-       CAST(regexp_extract(price, '^\\s*([+-]?(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\\s*$', 1) AS DOUBLE) AS price_value
+       CAST(regexp_extract(price, '{DECIMAL_LITERAL}', 1) AS DOUBLE) AS price_value
 FROM listings
-WHERE regexp_matches(price, '^\\s*([+-]?(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\\s*$')
+WHERE regexp_matches(price, '{DECIMAL_LITERAL}')
 """
 
 

@@ -96,3 +96,13 @@ def test_restart_resumes_without_double_counting(spark, sf001, scratch_dir):
         assert got.n == whole.n
         assert got.mean == pytest.approx(whole.mean, rel=1e-12)
         assert got.variance == pytest.approx(whole.variance, rel=1e-9)
+
+
+def test_unicode_white_space_around_prices(spark, scratch_dir):
+    # Made-up export prices padded with no-break, ideographic and next-line spaces.
+    prices = [" 95 ", "　12.5", "7\u0085", " -1e1\t", "9​"]
+    spark.createDataFrame(
+        [(i, p, "f") for i, p in enumerate(prices)], "listing_id long, price string, source_file string"
+    ).write.parquet(f"{scratch_dir}/listings.parquet")
+    got = sorted(r.price_value for r in L.price_parse_filter(spark, scratch_dir).collect())
+    assert got == [-10.0, 7.0, 12.5, 95.0]

@@ -135,3 +135,18 @@ def test_word_vectors_repeat_with_the_fixed_seed(spark, sf0001):
         tokens.unpersist()
         runs.append({r.word: list(r.vector) for r in model.stages[-1].getVectors().collect()})
     assert runs[0] and runs[0] == runs[1]
+
+
+def test_binned_auc_within_bound(spark):
+    import math
+    import random
+
+    rng = random.Random(11)
+    rows = [(rng.gauss(0.0, 1.0) + (0.8 if y else 0.0), y) for y in (rng.random() < 0.3 for _ in range(5000))]
+    rows = [(s, int(y)) for s, y in rows]
+    df = spark.createDataFrame(rows, "s double, y int")
+    exact = auc(df, "s", "y")
+    binned = auc(df, "s", "y", num_bins=1000)
+    pos = sum(y for _, y in rows)
+    neg = len(rows) - pos
+    assert abs(binned - exact) <= math.ceil(len(rows) / 1000) / max(pos, neg)

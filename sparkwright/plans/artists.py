@@ -227,3 +227,37 @@ TOP_COUNTRIES_BY_LISTENERS_SQL = (
     + LISTENERS_BY_COUNTRY_SQL
     + ") ORDER BY listeners DESC NULLS LAST, country_lastfm ASC LIMIT 20"
 )
+
+
+def top_tags_per_country(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The k most frequent tags within each country value, with their count and rank 1..k.
+
+    Countries are taken as stored (NULL and '' dropped); tags and counts as in ``lastfm_tag_counts``.
+    The (country, tag) counts are aggregated first, with partial counts on every executor, so a
+    dominant country or tag never gathers its rows in one task. The ranking window then sees one
+    row per distinct tag of a country. Ties go to the smaller tag.
+    """
+    rows = artists(spark, tables_dir).where(nonempty("country_lastfm"))
+    counts = (
+        tag_rows(rows, TAGS, ["country_lastfm"])
+        .where(nonempty("tag"))
+        .groupBy("country_lastfm", "tag")
+        .agg(F.count(F.lit(1)).cast("long").alias("cnt"))
+    )
+    w = Window.partitionBy("country_lastfm").orderBy(F.col("cnt").desc(), F.col("tag").asc())
+    ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.where(F.col("rank") <= k).select("country_lastfm", "rank", "tag", "cnt")
+
+
+TOP_TAGS_PER_COUNTRY_SQL = """
+SELECT country_lastfm, CAST(rank AS INTEGER) AS rank, tag, cnt FROM (
+  SELECT country_lastfm, tag, cnt,
+         row_number() OVER (PARTITION BY country_lastfm ORDER BY cnt DESC, tag ASC) AS rank
+  FROM (SELECT country_lastfm, tag, CAST(count(*) AS BIGINT) AS cnt
+        FROM (SELECT country_lastfm, trim(unnest(string_split(tags_lastfm, ';')), ' ') AS tag
+              FROM artists
+              WHERE country_lastfm IS NOT NULL AND country_lastfm <> '' AND tags_lastfm IS NOT NULL)
+        WHERE tag <> ''
+        GROUP BY country_lastfm, tag))
+WHERE rank <= 3
+"""

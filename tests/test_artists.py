@@ -23,6 +23,7 @@ CASES = [
     (A.most_popular_lastfm_tag, A.MOST_POPULAR_LASTFM_TAG_SQL),
     (A.top_artists_of_top_tags, A.TOP_ARTISTS_OF_TOP_TAGS_SQL),
     (A.top_countries_by_listeners, A.TOP_COUNTRIES_BY_LISTENERS_SQL),
+    (A.top_tags_per_country, A.TOP_TAGS_PER_COUNTRY_SQL),
 ]
 
 

@@ -7,6 +7,8 @@ score with given weights, save and reload models and pipelines, and expose a mod
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -99,8 +101,10 @@ PLANTED_LOGISTIC_PREDICT_SQL = (
 def model_sql_function(spark: SparkSession, tables_dir: str, name: str = "planted_linear_model") -> DataFrame:
     """A linear model with given weights registered as a SQL function and applied in SQL."""
     LinearGDModel(weights=[2.1, 0.4, -0.5], bias=1.0).register_sql_function(spark, name)
-    points(spark, tables_dir).createOrReplaceTempView("planted_points")
-    return spark.sql(f"SELECT point_id, {name}(array(x1, x2, x3)) AS prediction FROM planted_points")
+    # A view name of its own, so no table or view of the caller's session is shadowed.
+    view = f"planted_points_{uuid.uuid4().hex[:12]}"
+    points(spark, tables_dir).createOrReplaceTempView(view)
+    return spark.sql(f"SELECT point_id, {name}(array(x1, x2, x3)) AS prediction FROM {view}")
 
 
 MODEL_SQL_FUNCTION_SQL = PLANTED_LINEAR_PREDICT_SQL

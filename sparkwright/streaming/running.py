@@ -97,10 +97,20 @@ def current_tag_counts(spark: SparkSession, output: str) -> DataFrame:
     return rows.groupBy("tag").agg(F.max_by("cnt", "batch_id").alias("cnt"))
 
 
+def _stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern that stream one table, stored as one file or as a folder of files."""
+    path = table_path(tables_dir, name)
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+        return tables_dir, f"{name}.parquet"
+    return path, "*.parquet"
+
+
 def _run_on_table(spark: SparkSession, tables_dir: str, name: str, start, current) -> DataFrame:
     schema = spark.read.parquet(table_path(tables_dir, name)).schema
+    folder, glob = _stream_source(spark, tables_dir, name)
     work = fresh_folder(spark, f"{name}-stream")
-    query = start(spark, tables_dir, f"{work}/checkpoint", f"{work}/output", glob=f"{name}.parquet", schema=schema)
+    query = start(spark, folder, f"{work}/checkpoint", f"{work}/output", glob=glob, schema=schema)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -129,3 +129,10 @@ def test_tag_stream_equals_batch(spark, sf001, scratch_dir):
         spark, src, f"{scratch_dir}/ck", f"{scratch_dir}/out", schema=artists.schema, max_files_per_trigger=1
     ).awaitTermination()
     assert rows_of(running.current_tag_counts(spark, f"{scratch_dir}/out")) == rows_of(A.lastfm_tag_counts(spark, sf001))
+
+
+def test_stream_query_reads_a_table_stored_as_a_folder(spark, sf001, scratch_dir):
+    L.listings(spark, sf001).repartition(3).write.parquet(f"{scratch_dir}/listings.parquet")
+    got = running.listing_price_moments_stream(spark, scratch_dir).first()
+    whole = L.price_moments_single_pass(spark, sf001).first()
+    assert got.n == whole.n and got.variance == pytest.approx(whole.variance)

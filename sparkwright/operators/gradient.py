@@ -264,9 +264,6 @@ class _GDModel(Model, _GDParams, MLReadable, MLWritable):
         self._check_features(dataset)
         return dataset.withColumn(self.getPredictionCol(), self._score(_feature_array(self.getFeaturesCol())))
 
-    def coefficients(self) -> list[tuple[str, float]]:
-        return [(f"w{i}", w) for i, w in enumerate(self.weights)] + [("bias", self.bias)]
-
     def register_sql_function(self, spark: SparkSession, name: str) -> str:
         """Register ``name(features ARRAY<DOUBLE>) RETURNS DOUBLE`` computing this model's output.
 

@@ -111,7 +111,3 @@ def vector_mean(df: DataFrame, vector_col: str = "features") -> DataFrame:
     )
     return stats.select("n", vector_to_array(F.col("_mean"), "float64").alias("mean"))
 
-
-def as_array(vector_col: str) -> Column:
-    """An ML vector column as ``array<double>``."""
-    return vector_to_array(F.col(vector_col), "float64")

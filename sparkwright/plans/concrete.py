@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sparkwright.functions.linalg import dot
 from sparkwright.operators.evaluation import mean_absolute_error
 from sparkwright.operators.prepare import split_features_label as _split
-from sparkwright.operators.regression import kfold_mae, kfold_with_full_fit, ols_fit, split_valid_rows
+from sparkwright.operators.regression import kfold_mae, kfold_with_full_fit, ols_fit, ols_predict, split_valid_rows
 from sparkwright.sources.csv import read_lines, write_lines
 from sparkwright.sources.tables import read_table
 from sparkwright.workspace import fresh_folder
@@ -79,7 +79,7 @@ def concrete_ols_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 def concrete_ols_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted strength of every holdout mix."""
     w = _weights(spark, tables_dir)
-    return holdout(spark, tables_dir).select("row_no", dot(FEATURES, list(w)).alias("prediction"))
+    return ols_predict(holdout(spark, tables_dir), FEATURES, list(w)).select("row_no", "prediction")
 
 
 def concrete_training_mae(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -184,3 +184,13 @@ def test_wide_linear_path_matches_numpy(spark, sf001, monkeypatch):
     monkeypatch.setattr(gradient._Blocks, "BLOCK_BYTES", 700 * 8 * 4)
     model = LinearGDRegression(labelCol="y_linear", maxIter=12, stepSize=0.5).fit(data.repartition(2))
     assert [*model.weights, model.bias] == pytest.approx(list(_numpy_gd(x, pdf.y_linear.to_numpy(), 12, 0.5, False)), abs=1e-9)
+
+
+def test_array_dot_matches_unrolled_dot(spark):
+    from sparkwright.functions import dot
+    from sparkwright.functions.linalg import array_dot
+
+    df = spark.createDataFrame([(1.0, 2.0, 3.0), (-1.5, 0.0, 4.0)], "a double, b double, c double")
+    w = [0.5, -2.0, 1.25]
+    got = df.select(array_dot(F.array("a", "b", "c"), w).alias("x"), dot(["a", "b", "c"], w).alias("y")).collect()
+    assert [r.x for r in got] == pytest.approx([r.y for r in got]) == pytest.approx([0.25, 4.25])

@@ -193,4 +193,5 @@ def test_array_dot_matches_unrolled_dot(spark):
     df = spark.createDataFrame([(1.0, 2.0, 3.0), (-1.5, 0.0, 4.0)], "a double, b double, c double")
     w = [0.5, -2.0, 1.25]
     got = df.select(array_dot(F.array("a", "b", "c"), w).alias("x"), dot(["a", "b", "c"], w).alias("y")).collect()
-    assert [r.x for r in got] == pytest.approx([r.y for r in got]) == pytest.approx([0.25, 4.25])
+    assert [r.x for r in got] == pytest.approx([r.y for r in got])
+    assert [r.x for r in got] == pytest.approx([0.25, 4.25])

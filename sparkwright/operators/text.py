@@ -115,7 +115,36 @@ def spread(df: DataFrame, min_partitions: int) -> DataFrame:
     return df
 
 
-def fit_features(pipeline: Pipeline, train: DataFrame) -> tuple[PipelineModel, DataFrame, DataFrame]:
+# Largest learned word table (vocabulary x vector size x 4 bytes) a fit may build on the driver.
+MAX_WORD_TABLE_BYTES = 2 << 30
+
+
+def check_word_table_size(tokens: DataFrame, w2v: Word2Vec, max_bytes: int = MAX_WORD_TABLE_BYTES) -> int:
+    """Count the words seen at least ``minCount`` times and check the table they would need.
+
+    Spark keeps the learned table on the driver and broadcasts it for scoring, so its size is
+    checked before training: one distributed count of the vocabulary. Raises with the numbers when
+    the table would exceed ``max_bytes``; a larger ``minCount`` shrinks it. Returns the vocabulary size.
+    """
+    vocabulary = (
+        tokens.select(F.explode(w2v.getInputCol()).alias("_w"))
+        .groupBy("_w")
+        .count()
+        .where(F.col("count") >= w2v.getMinCount())
+        .count()
+    )
+    needed = vocabulary * w2v.getVectorSize() * 4
+    if needed > max_bytes:
+        raise MemoryError(
+            f"word table of {vocabulary} words x {w2v.getVectorSize()} would need {needed} bytes on the "
+            f"driver (limit {max_bytes}); raise minCount or the limit"
+        )
+    return vocabulary
+
+
+def fit_features(
+    pipeline: Pipeline, train: DataFrame, max_word_table_bytes: int = MAX_WORD_TABLE_BYTES
+) -> tuple[PipelineModel, DataFrame, DataFrame]:
     """Fit a feature pipeline; return it, the training features and the persisted tokens.
 
     The stages before the last estimator are plain transformers; their output is persisted, the
@@ -126,9 +155,11 @@ def fit_features(pipeline: Pipeline, train: DataFrame) -> tuple[PipelineModel, D
     head = PipelineModel(stages=stages[:-1])
     prepared = head.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
     last = stages[-1]
-    if isinstance(last, Word2Vec) and not last.isSet(last.numPartitions):
-        tokens = prepared.agg(F.sum(F.size(last.getInputCol()))).first()[0] or 0
-        last = last.copy({last.numPartitions: word2vec_partitions(int(tokens))})
+    if isinstance(last, Word2Vec):
+        check_word_table_size(prepared, last, max_word_table_bytes)
+        if not last.isSet(last.numPartitions):
+            tokens = prepared.agg(F.sum(F.size(last.getInputCol()))).first()[0] or 0
+            last = last.copy({last.numPartitions: word2vec_partitions(int(tokens))})
     fitted = last.fit(prepared)
     features = fitted.transform(prepared)
     return PipelineModel(stages=[*stages[:-1], fitted]), features, prepared

@@ -150,3 +150,13 @@ def test_binned_auc_within_bound(spark):
     pos = sum(y for _, y in rows)
     neg = len(rows) - pos
     assert abs(binned - exact) <= math.ceil(len(rows) / 1000) / max(pos, neg)
+
+
+def test_word_table_size_is_checked(spark):
+    from sparkwright.operators.text import check_word_table_size
+
+    df = spark.createDataFrame([(["a", "b", "a", "c"],), (["a", "b"],)], "filtered array<string>")
+    w2v = word2vec_pipeline(vector_size=10, min_count=2).getStages()[-1]
+    assert check_word_table_size(df, w2v, max_bytes=80) == 2
+    with pytest.raises(MemoryError):
+        check_word_table_size(df, w2v, max_bytes=79)

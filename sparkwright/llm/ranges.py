@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-RANGE_BYTES = 16 << 20
+RANGE_BYTES = 8 << 20
 #: Stands for a null ``doc_id``, which comes before all others.
 NULL_ID = -(1 << 63)
 

@@ -33,6 +33,7 @@ WINDOW = LENGTH - SEED_BYTES + 1
 #: The upper bits of a stretch's key tell its seed, the others the stretch.
 SEED_BITS = np.uint64(24)
 EARLIER, CONTESTED = 1, 2
+SLICE = 1 << 20
 
 MESSAGE_SCHEMA = "kind string, owner int, range int, data binary, more binary"
 
@@ -70,10 +71,26 @@ def _eight(letters: np.ndarray) -> np.ndarray:
 
 
 def find_stretches(letters: np.ndarray, ends: np.ndarray, owners: int) -> Stretches:
-    lengths = np.diff(ends, prepend=0)
-    count = len(letters) - LENGTH + 1
-    if count < 1:
-        return Stretches(*(np.empty(0, np.int64),) * 3, np.empty(0, np.uint64), np.empty(0, np.int64))
+    """Slice by slice, which bounds the memory. A stretch that a slice cuts is compared as text."""
+    none = np.empty(0, np.int64)
+    found = [Stretches(none, none, none, none.astype(np.uint64), none)]
+    valid = np.zeros(len(letters) + 1, np.int8)
+    starts = ends - np.diff(ends, prepend=0)
+    long = ends - starts >= LENGTH
+    valid[starts[long]] += 1
+    valid[ends[long] - LENGTH + 1] -= 1
+    valid = np.cumsum(valid, dtype=np.int8) > 0
+    for at in range(0, len(letters) - LENGTH + 1, SLICE):
+        part = _slice_stretches(letters[at : at + SLICE + LENGTH - 1], valid[at : at + SLICE], owners)
+        first = part.first + at
+        document = np.searchsorted(ends, first, side="right")
+        found.append(part._replace(first=first, last=part.last + at, document=document))
+    return Stretches(*map(np.concatenate, zip(*found)))
+
+
+def _slice_stretches(letters: np.ndarray, inside: np.ndarray, owners: int) -> Stretches:
+    """``inside`` tells where a 50-byte string of a single document starts."""
+    inside = inside[: len(letters) - LENGTH + 1]
     eight = _eight(letters)
     seed = eight[:-16] * np.uint64(3) + eight[8:-8] * np.uint64(0xC2B2AE3D27D4EB4F) + eight[16:] * np.uint64(0x165667B19E3779F9)
     seed = seed ^ (seed >> np.uint64(29))
@@ -83,15 +100,8 @@ def find_stretches(letters: np.ndarray, ends: np.ndarray, owners: int) -> Stretc
     for step in (1, 2, 4, 8, WINDOW - 16):
         least = np.minimum(least[:-step], least[step:])
     place = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    valid = np.zeros(len(letters) + 1, np.int8)
-    long = lengths >= LENGTH
-    valid[(ends - lengths)[long]] += 1
-    valid[(ends - LENGTH + 1)[long]] -= 1
-    inside = np.cumsum(valid[:count], dtype=np.int8) > 0
     starts = np.flatnonzero(inside & np.append(True, (np.diff(place) != 0) | ~inside[:-1]))
     stops = np.flatnonzero(inside & np.append((np.diff(place) != 0) | ~inside[1:], True))
-    # Documents that touch share no seed, but for one at the very end of the first.
-    document = np.searchsorted(ends, starts, side="right")
 
     def whole(at: np.ndarray) -> np.ndarray:
         total = np.zeros(len(at), np.uint64)
@@ -104,7 +114,7 @@ def find_stretches(letters: np.ndarray, ends: np.ndarray, owners: int) -> Stretc
                     + (stops - starts).astype(np.uint64))
     key = (own << (np.uint64(64) - SEED_BITS)) | (stretch >> SEED_BITS)
     owner = ((own >> np.uint64(32)) * np.uint64(owners) >> np.uint64(32)).astype(np.int64)
-    return Stretches(starts, stops, document, key, owner)
+    return Stretches(starts, stops, starts, key, owner)
 
 
 def distinct_stretches(found: Stretches, owners: int) -> Distinct:
@@ -232,7 +242,7 @@ def remove_repeats(docs: DataFrame, *keep: str) -> DataFrame:
             spans = _partial_spans(answers, found, distinct, codes, asked, ~again)
             np.add.at(edges, spans[0], 1)
             np.add.at(edges, spans[1], -1)
-        gone = np.cumsum(edges[:-1]) > 0
+        gone = np.cumsum(edges[:-1], dtype=np.int32) > 0
         starts = ends - np.diff(ends, prepend=0)
         rows = []
         for a, b in zip(starts.tolist(), ends.tolist()):

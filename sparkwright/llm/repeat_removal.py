@@ -34,6 +34,7 @@ WINDOW = LENGTH - SEED_BYTES + 1
 SEED_BITS = np.uint64(24)
 EARLIER, CONTESTED = 1, 2
 SLICE = 1 << 20
+COMPARED_BYTES = 1 << 18
 
 MESSAGE_SCHEMA = "kind string, owner int, range int, data binary, more binary"
 
@@ -156,16 +157,33 @@ def _answers(rows: list[dict]) -> list[tuple]:
 def _compare(rows: list[dict]) -> list[tuple]:
     """For every stretch sent as text which of its bytes an earlier document has in a repeat."""
     texts: list[bytes] = []
-    turns, sizes = [], []
+    turns, seeds, sizes = [], [], []
     for r in rows:
-        about = np.frombuffer(r["more"], "<i8").reshape(2, -1)
+        about = np.frombuffer(r["more"], "<i8").reshape(3, -1)
         ends = np.cumsum(about[0])
         texts += [r["data"][b - n : b] for b, n in zip(ends.tolist(), about[0].tolist())]
         turns.append(about[1] + (r["range"] << 32))
-        sizes.append(int(about[0].sum()))
-    covered = covered_by_earlier(texts, np.concatenate(turns), LENGTH)
-    parts = np.split(covered, np.cumsum(sizes)[:-1])
-    return [("part", r["owner"], r["range"], np.packbits(c).tobytes(), None) for r, c in zip(rows, parts)]
+        seeds.append(about[2])
+        sizes.append(len(ends))
+    turn, seed = np.concatenate(turns), np.concatenate(seeds)
+    # Stretches of different seeds have no 50-byte string in common, so a few seeds at a time will do.
+    order = np.argsort(seed, kind="stable")
+    filled = np.cumsum([len(texts[n]) for n in order]) // COMPARED_BYTES
+    new_seed = np.append(True, np.diff(seed[order]) != 0)
+    begins = np.flatnonzero(new_seed)
+    begins = begins[np.append(True, np.diff(filled[begins]) != 0)]
+    covered: list[np.ndarray] = [turn[:0]] * len(texts)
+    for at, end in zip(begins, np.append(begins[1:], len(order))):
+        own = order[at:end]
+        some = [texts[n] for n in own]
+        marks = covered_by_earlier(some, turn[own], LENGTH)
+        for n, part in zip(own, np.split(marks, np.cumsum([len(t) for t in some])[:-1])):
+            covered[n] = part
+    ends = np.cumsum(sizes)
+    return [
+        ("part", r["owner"], r["range"], np.packbits(np.concatenate(covered[end - n : end])).tobytes(), None)
+        for r, n, end in zip(rows, sizes, ends)
+    ]
 
 
 def remove_repeats(docs: DataFrame, *keep: str) -> DataFrame:
@@ -225,7 +243,8 @@ def remove_repeats(docs: DataFrame, *keep: str) -> DataFrame:
             if len(sample):
                 size = found.last[sample] + LENGTH - found.first[sample]
                 texts = b"".join([letters[a : a + n].tobytes() for a, n in zip(found.first[sample].tolist(), size.tolist())])
-                about = np.array([size, turns[found.document[sample]]], "<i8")
+                seeds = found.key[sample] >> (np.uint64(64) - SEED_BITS)
+                about = np.array([size, turns[found.document[sample]], seeds.astype(np.int64)], "<i8")
                 rows.append(("text", owner, number, texts, about.tobytes()))
         return _messages(rows)
 

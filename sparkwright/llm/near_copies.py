@@ -7,7 +7,8 @@ never turn into all their pairs:
 * Each candidate is first compared with one leader, the most typical document that it shares a band
   with. In a group of copies nearly all links go to the original.
 * A shingle that no other candidate has can't be part of an intersection. This bounds the similarity of
-  any further pair, and few pairs of different components pass the bound. These are all confirmed.
+  any further link. Few documents outside the main component of their bands can have one. These meet
+  the full sets of all others in blocks, which give back one link for each component.
 
 So components are those of all links, while the number of compared pairs follows the documents.
 """
@@ -34,6 +35,7 @@ PACKED = 3
 #: Six standard deviations of the estimate at the threshold.
 SLACK = 0.28
 SHINGLE_WORDS = 3
+BLOCK_DOCUMENTS = 500
 
 
 def shingle_sets(texts: list[str], words: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -175,14 +177,7 @@ def link_near_copies(docs: DataFrame, percent: int = 85, shingle_words: int = SH
         F.max(F.struct("count", "component"))["component"].alias("largest"), F.count(F.lit(1)).alias("parts")
     )
     mixed_bands = grouped.join(largest.where("parts > 1"), "band")
-    other = F.struct("doc_id", "bits", "n", "common", "component").alias("other")
-    others = mixed_bands.where("component != largest").select("band", other)
-    apart = (F.col("component") != F.col("other.component")) & (
-        (F.col("component") == F.col("largest")) | (F.col("doc_id") < F.col("other.doc_id"))
-    )
-    rest = mixed_bands.join(others, "band").where(apart & _may_link(F.col("other"), percent))
-    rest = rest.select(F.col("doc_id").alias("a"), F.col("other.doc_id").alias("b")).distinct()
-    links = links.union(confirmed(rest, sets, percent))
+    links = links.union(_links_across(mixed_bands, sets, percent))
 
     groups = components(links)
     by_set = classes.select("set_key", F.col("doc_id").alias("node")).join(groups, "node", "left")
@@ -201,12 +196,48 @@ def _may_link(other: Column, percent: int) -> Column:
     return bound & (estimated_similarity(F.col("bits"), other["bits"]) >= percent / 100 - SLACK)
 
 
+def _links_across(bands: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between what is outside the largest component of a band and all others of the band.
+
+    Bands with the same largest component are taken together. Their documents are dealt out to blocks,
+    and every outsider goes to each of them.
+    """
+    members = bands.select("doc_id", "component", F.col("largest").alias("group")).distinct()
+    blocks = members.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
+    members = stored(members.join(blocks, "group"), "band-members")
+    sets = sets.select("doc_id", "shingles")
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    names = ["group", "block", "doc_id", "component", "shingles"]
+    dealt = members.withColumn("block", block).join(sets, "doc_id").select(names).toDF(*names)
+    outside = members.where("component != group").join(sets, "doc_id").withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)")))
+    outside = outside.select(names).toDF(*names)
+
+    def compare(others: pa.Table, outsiders: pa.Table) -> pa.Table:
+        pairs: list[tuple[int, int]] = []
+        if others.num_rows and outsiders.num_rows:
+            shingles = others["shingles"].combine_chunks()
+            joined, sizes = shingles.flatten().to_numpy(), shingles.value_lengths().to_numpy()
+            starts = np.cumsum(sizes) - sizes
+            ids, component = others["doc_id"].to_numpy(), others["component"].to_numpy()
+            columns = (outsiders[c].to_pylist() for c in ("doc_id", "component"))
+            for doc_id, home, own in zip(*columns, outsiders["shingles"]):
+                own = own.values.to_numpy()
+                place = np.minimum(np.searchsorted(own, joined), len(own) - 1)
+                both = np.add.reduceat((own[place] == joined).astype(np.int64), starts)
+                linked = np.flatnonzero((100 * both >= percent * (sizes + len(own) - both)) & (component != home))
+                _, first = np.unique(component[linked], return_index=True)
+                pairs += [(doc_id, other) for other in ids[linked[first]].tolist()]
+        return pa.table({"a": pa.array([a for a, _ in pairs], pa.int64()), "b": pa.array([b for _, b in pairs], pa.int64())})
+
+    return dealt.groupBy("group", "block").cogroup(outside.groupBy("group", "block")).applyInArrow(compare, "a long, b long")
+
+
 def _full_sets(keyed: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                sets = [s.view(np.int64) for s in shingle_sets(part.column(1).to_pylist(), words)]
+                sets = [np.sort(s.view(np.int64)) for s in shingle_sets(part.column(1).to_pylist(), words)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"]
                 )

@@ -25,9 +25,9 @@ WORD = np.uint64(32)
 SCALE = np.uint64(SCALE_BITS)
 MASK = np.uint64((1 << SCALE_BITS) - 1)
 
-BLOCK_TOKENS = 1 << 18
+BLOCK_TOKENS = 1 << 20
 SEGMENT_TOKENS = 1 << 21
-MOST_LANES = 1024
+MOST_LANES = 4096
 
 SEGMENT_SCHEMA = (
     "part int, start long, n_tokens long, doc_ids array<long>, lengths array<int>, symbols binary, frequencies binary,"

@@ -20,6 +20,7 @@ weights, and can be registered as SQL functions.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel, keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import vector_to_array
@@ -103,29 +104,28 @@ def _gram(rows: DataFrame, d: int, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Blocks:
-    """The input cached as one NumPy block ``[x..., y]`` per partition, for per-step gradients."""
+    """The input cached as one NumPy block ``[x..., y]`` per partition, for per-step gradients.
+
+    Every core gets a block, and larger inputs more of them.
+    """
 
     BLOCK_BYTES = 32 << 20
 
     def __init__(self, rows: DataFrame, d: int, n: int):
         block_rows = max(1, self.BLOCK_BYTES // (8 * (d + 1)))
-        target = max(1, -(-n // block_rows))
-        flat = rows.select(*[F.col("x")[i].alias(f"x{i}") for i in range(d)], "y")
-        current = flat.rdd.getNumPartitions()
-        if current > target:
-            flat = flat.coalesce(target)
-        elif current < target:
-            flat = flat.repartition(target)
-
-        def to_block(it):
-            data = np.array([tuple(r) for r in it], dtype=np.float64)
-            if len(data):
-                yield data
-
-        self.rdd = flat.rdd.mapPartitions(to_block).persist(StorageLevel.MEMORY_AND_DISK)
+        parts = max(rows.sparkSession.sparkContext.defaultParallelism, -(-n // block_rows))
+        flat = rows.select(*[F.col("x")[i].cast("double").alias(f"x{i}") for i in range(d)], F.col("y").cast("double"))
+
+        def to_block(batches):
+            columns = [np.stack([c.to_numpy(zero_copy_only=False) for c in b.columns], axis=1) for b in batches]
+            if columns:
+                yield pa.RecordBatch.from_arrays([pa.array([np.concatenate(columns).tobytes()])], ["block"])
+
+        blocks = flat.repartition(parts).mapInArrow(to_block, "block binary").rdd
+        self.rdd = blocks.map(lambda r: np.frombuffer(r[0]).reshape(-1, d + 1)).persist(StorageLevel.MEMORY_AND_DISK)
         self.d = d
         self.n = n
-        self.depth = 2 if self.rdd.getNumPartitions() > 64 else 1
+        self.depth = 2 if parts > 64 else 1
 
     def mean_gradient(self, w: np.ndarray, logistic: bool) -> np.ndarray:
         d = self.d
@@ -138,26 +138,6 @@ class _Blocks:
         total = self.rdd.map(partial).treeReduce(np.add, depth=self.depth) if self.depth > 1 else self.rdd.map(partial).reduce(np.add)
         return total / self.n
 
-    def descend_in_one_task(self, w0: np.ndarray, steps: int, step: float, logistic: bool, tol: float = 0.0) -> np.ndarray:
-        """All steps inside the task holding the only block (input of at most one partition)."""
-        d = self.d
-
-        def run(block):
-            w = w0.copy()
-            x, y = block[:, :d], block[:, d]
-            n = len(block)
-            with np.errstate(over="ignore", invalid="ignore"):
-                for _ in range(steps):
-                    z = x @ w[:d] + w[d]
-                    resid = (1.0 / (1.0 + np.exp(-z)) if logistic else z) - y
-                    move = step * np.append(x.T @ resid, resid.sum()) / n
-                    w = w - move
-                    if not np.all(np.isfinite(w)) or (tol > 0 and np.max(np.abs(move)) <= tol):
-                        break
-            return w
-
-        return self.rdd.map(run).collect()[0]
-
     def release(self) -> None:
         self.rdd.unpersist()
 
@@ -181,11 +161,6 @@ def _descend(
         return w
     blocks = _Blocks(rows, d, n)
     try:
-        if blocks.rdd.getNumPartitions() == 1:
-            w = blocks.descend_in_one_task(w, steps, step, logistic, tol)
-            if not np.all(np.isfinite(w)):
-                raise ArithmeticError("weights became non-finite; lower stepSize")
-            return w
         for _ in range(steps):
             move = step * blocks.mean_gradient(w, logistic)
             w = w - move

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkwright.workspace import checkpoint_root
@@ -94,8 +94,7 @@ def merge_moments(
         mean = F.lit(row["mean"]).cast("double")
         out = _merged(partials, by, mean, ddof, formula)
         return out.select(F.coalesce("n", F.lit(0).cast("long")).alias("n"), "mean", "variance")
-    totals = partials.groupBy(*by).agg(
-        (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("_merged_mean")
-    )
-    joined = partials.join(totals, on=by, how="inner")
-    return _merged(joined, by, F.col("_merged_mean"), ddof, formula)
+    # A window keeps the rows of a null group, which a join on the group would lose.
+    group = Window.partitionBy(*by)
+    merged_mean = F.sum(F.col("n") * F.col("mean")).over(group) / F.sum("n").over(group)
+    return _merged(partials.withColumn("_merged_mean", merged_mean), by, F.col("_merged_mean"), ddof, formula)

@@ -44,9 +44,6 @@ from sparkwright.workspace import fresh_folder
 # The three featurizers compared by the classifier jobs.
 FEATURIZERS = ("tfidf_100", "tfidf_1000", "word2vec_200")
 
-# Training rows per partition of the cached classifier features.
-ROWS_PER_FIT_PARTITION = 100_000
-
 
 @dataclass(frozen=True)
 class Comments:
@@ -317,10 +314,8 @@ def run_classifiers(
     cores = spark.sparkContext.defaultParallelism
     train = spread(cast_labels(data.train), cores)
     features, fitted_rows, tokens = fit_features(featurizer(featurizer_name), train)
-    # Optimiser steps cost a job each; small feature tables train faster in fewer, larger partitions.
-    n_rows = tokens.count()
-    parts = max(1, min(tokens.rdd.getNumPartitions(), -(-n_rows // ROWS_PER_FIT_PARTITION)))
-    train_features = fitted_rows.select("features", *labels).coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    # The training scan has a partition for each core or more, and keeps them.
+    train_features = fitted_rows.select("features", *labels).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train_features.count()
         tokens.unpersist()
@@ -340,8 +335,8 @@ def classifier_report(spark: SparkSession, run: ClassifierRun, labels: tuple[str
     """Per label: held-out row count, positives and exact ROC AUC of the raw score."""
     aucs = auc_per_label(spark, run.long_scores, labels, num_bins=0)
     counts = run.long_scores.groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("n_scored"))
-    report = aucs.join(counts, on="label", how="right").select(
-        "label", "n_scored", F.coalesce("n_positive", F.lit(0).cast("long")).alias("n_positive"), "auc"
+    report = aucs.join(counts, on="label", how="left").select(
+        "label", F.coalesce("n_scored", F.lit(0).cast("long")).alias("n_scored"), F.coalesce("n_positive", F.lit(0).cast("long")).alias("n_positive"), "auc"
     )
     return spark.createDataFrame(report.collect(), report.schema)
 
@@ -434,7 +429,7 @@ def binned_auc_per_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 def prediction_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean, stddev, min and max of each label's held-out 0/1 predictions."""
     run = _multilabel(spark, tables_dir)
-    return _stored(spark, run, prediction_summary(run.long_scores), "prediction-summary")
+    return _stored(spark, run, prediction_summary(run.long_scores, LABELS), "prediction-summary")
 
 
 # --- the hashed features in plain SQL ------------------------------------------------------------

@@ -28,11 +28,20 @@ def load_table_overwrite(
     """Create ``table`` under ``location`` from a delimited text file and replace its contents.
 
     The text is read with ``delimited_table_scan`` (one header line skipped, no quote handling).
-    Every load writes a new sub-folder of ``location`` and points the (external) table at it, so a
-    second load replaces the table's rows, never appends, and no earlier files are deleted.
-    Returns the table as stored.
+    Every load writes a new sub-folder of ``location`` first and then points the (external) table at it.
+    So a second load replaces the table's rows, never appends, and a load that fails leaves the table as
+    it was. No earlier files are deleted. Returns the table as stored.
     """
-    rows = delimited_table_scan(spark, source_path, schema, sep=sep)
     version = f"{location.rstrip('/')}/load-{uuid.uuid4().hex}"
-    rows.write.mode("overwrite").format("parquet").option("path", version).saveAsTable(table)
+    delimited_table_scan(spark, source_path, schema, sep=sep).write.parquet(version)
+    stored = spark.read.parquet(version)
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} owns its files; load into an external table")
+        if spark.table(table).schema == stored.schema:
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
+            spark.catalog.refreshTable(table)
+            return spark.table(table)
+        spark.sql(f"DROP TABLE {table}")
+    spark.catalog.createTable(table, path=version, source="parquet", schema=stored.schema)
     return spark.table(table)

@@ -106,3 +106,15 @@ def test_unicode_white_space_around_prices(spark, scratch_dir):
     ).write.parquet(f"{scratch_dir}/listings.parquet")
     got = sorted(r.price_value for r in L.price_parse_filter(spark, scratch_dir).collect())
     assert got == [-10.0, 7.0, 12.5, 95.0]
+
+
+def test_grouped_merge_keeps_the_null_group(spark):
+    partials = spark.createDataFrame(
+        [(None, 2, 1.0, 2.0), (None, 2, 3.0, 2.0), ("a", 3, 5.0, 1.0)], "k string, n long, mean double, variance double"
+    )
+    merged = merge_moments(partials, by=["k"])
+    assert {r.k: (r.n, r.mean, round(r.variance, 6)) for r in merged.collect()} == {
+        None: (4, 2.0, round(8 / 3, 6)),
+        "a": (3, 5.0, 1.0),
+    }
+    assert "Join" not in merged._jdf.queryExecution().executedPlan().toString()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import shutil
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -136,3 +137,18 @@ def test_stream_query_reads_a_table_stored_as_a_folder(spark, sf001, scratch_dir
     got = running.listing_price_moments_stream(spark, scratch_dir).first()
     whole = L.price_moments_single_pass(spark, sf001).first()
     assert got.n == whole.n and got.variance == pytest.approx(whole.variance)
+
+
+def test_a_failed_load_leaves_the_table_as_it_was(spark, scratch_dir):
+    good, bad = os.path.join(scratch_dir, "good.csv"), os.path.join(scratch_dir, "missing.csv")
+    with open(good, "w") as f:
+        f.write("a,b\nx,1\n")
+    load = partial(load_table_overwrite, spark, table="reloaded", schema="a string, b int", location=scratch_dir + "/t")
+    assert load(good).collect() == [("x", 1)]
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        load(bad)
+    assert spark.table("reloaded").collect() == [("x", 1)]
+    with open(os.path.join(scratch_dir, "new.csv"), "w") as f:
+        f.write("a,b\ny,2\n")
+    assert load(os.path.join(scratch_dir, "new.csv")).collect() == [("y", 2)]
+    spark.sql("DROP TABLE reloaded")

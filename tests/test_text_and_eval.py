@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import functions as F
 
-from sparkwright.operators.evaluation import auc, auc_per_label
+from sparkwright.operators.evaluation import auc, auc_per_label, prediction_summary
 from sparkwright.operators.text import token_buckets, token_stages, word2vec_pipeline, fit_features
 
 
@@ -160,3 +160,10 @@ def test_word_table_size_is_checked(spark):
     assert check_word_table_size(df, w2v, max_bytes=80) == 2
     with pytest.raises(MemoryError):
         check_word_table_size(df, w2v, max_bytes=79)
+
+
+def test_labels_without_scores_have_a_summary_row(spark):
+    scores = spark.createDataFrame([("toxic", 1.0), ("toxic", 0.0)], "label string, prediction double")
+    found = {r.label: r for r in prediction_summary(scores, ["toxic", "threat"]).collect()}
+    assert (found["toxic"]["count"], found["toxic"]["mean"]) == (2, 0.5)
+    assert (found["threat"]["count"], found["threat"]["mean"]) == (0, None)

@@ -106,14 +106,16 @@ def _gram(rows: DataFrame, d: int, n: int) -> tuple[np.ndarray, np.ndarray]:
 class _Blocks:
     """The input cached as one NumPy block ``[x..., y]`` per partition, for per-step gradients.
 
-    Every core gets a block, and larger inputs more of them.
+    Every core gets a block once it has enough rows to be worth a task; larger inputs get more blocks.
     """
 
     BLOCK_BYTES = 32 << 20
+    ROWS_WORTH_A_TASK = 1_000
 
     def __init__(self, rows: DataFrame, d: int, n: int):
         block_rows = max(1, self.BLOCK_BYTES // (8 * (d + 1)))
-        parts = max(rows.sparkSession.sparkContext.defaultParallelism, -(-n // block_rows))
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        parts = max(1, min(cores, -(-n // self.ROWS_WORTH_A_TASK)), -(-n // block_rows))
         flat = rows.select(*[F.col("x")[i].cast("double").alias(f"x{i}") for i in range(d)], F.col("y").cast("double"))
 
         def to_block(batches):

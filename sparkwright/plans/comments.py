@@ -44,6 +44,9 @@ from sparkwright.workspace import fresh_folder
 # The three featurizers compared by the classifier jobs.
 FEATURIZERS = ("tfidf_100", "tfidf_1000", "word2vec_200")
 
+# Below this many training rows, a partition costs an optimiser step more than it saves.
+ROWS_WORTH_A_PARTITION = 2_500
+
 
 @dataclass(frozen=True)
 class Comments:
@@ -314,8 +317,9 @@ def run_classifiers(
     cores = spark.sparkContext.defaultParallelism
     train = spread(cast_labels(data.train), cores)
     features, fitted_rows, tokens = fit_features(featurizer(featurizer_name), train)
-    # The training scan has a partition for each core or more, and keeps them.
-    train_features = fitted_rows.select("features", *labels).persist(StorageLevel.MEMORY_AND_DISK)
+    # Partitions follow the data, up to those of the scan, which has one for each core or more.
+    parts = min(tokens.rdd.getNumPartitions(), max(2, -(-tokens.count() // ROWS_WORTH_A_PARTITION)))
+    train_features = fitted_rows.select("features", *labels).coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train_features.count()
         tokens.unpersist()

@@ -75,6 +75,6 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every document's token ids as entropy-coded files, read them back and return digests."""
     path = fresh_folder(spark, "token-files")
-    tokens = token_ids.token_table(documents(spark, tables_dir), vocabulary_text(TOKENIZER))
+    tokens = token_ids.token_table(ranged_ans.in_order(documents(spark, tables_dir)), vocabulary_text(TOKENIZER))
     ranged_ans.write_token_files(tokens, path)
     return ranged_ans.read_token_digests(spark, path)

@@ -23,8 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkwright.llm.ranges import key_and_text, original_id
+from sparkwright.llm.storage import stored
 from sparkwright.llm.words import hashed_words, mixed
-from sparkwright.workspace import checkpoint_root, fresh_folder
+from sparkwright.workspace import checkpoint_root
 
 BANDS, ROWS = 20, 4
 MINIMA = BANDS * ROWS
@@ -98,13 +99,6 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return (1 - off / MINIMA - chance) / (1 - chance)
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write a table to the shared folder and read it back, which ends its lineage."""
-    spark, path = df.sparkSession, fresh_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full sets have a Jaccard similarity of ``percent`` or more."""
     one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkwright.llm.storage import stored
 from sparkwright.llm.token_ids import token_table
 from sparkwright.operators.positions import with_positions
 
@@ -90,7 +91,8 @@ def pack_best_fit(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id
     ``length``, ``ids_crc32``, ``sequence_id`` and ``offset`` (its place there). Null and empty texts
     are one end id. Repeated rows are packed once each. An empty table gives no rows.
     """
-    pieces = cut_pieces(token_table(docs, vocabulary, end_id), capacity)
+    # Range partitioning reads its input twice, to sample it first. The texts are encoded once.
+    pieces = stored(cut_pieces(token_table(docs, vocabulary, end_id), capacity), "pieces")
     # The last key spreads equal rows, which a range could not part otherwise.
     order = [F.col("length").desc(), "doc_id", "piece", "_row"]
     ranked = with_positions(pieces.withColumn("_row", F.monotonically_increasing_id()), order, "_rank")

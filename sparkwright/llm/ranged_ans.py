@@ -123,13 +123,21 @@ def decode_segment(segment: dict) -> np.ndarray:
     return np.concatenate([decode_block(b, frequency, before, id_at) for b in segment["blocks"]])
 
 
+def in_order(docs: DataFrame) -> DataFrame:
+    """Documents in ascending ``doc_id`` order within and across partitions, null ids first.
+
+    Rows that share a ``doc_id`` keep no particular order among themselves. Range partitioning reads its
+    input twice, to sample it first, so it comes before the texts are encoded.
+    """
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return docs.select("doc_id", "text").repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
+
+
 def write_token_files(tokens: DataFrame, path: str) -> None:
-    """Write ``doc_id`` and ``ids`` (packed, never empty) to a new folder, in ascending ``doc_id`` order.
+    """Write ``doc_id`` and ``ids`` (packed, never empty) to a new folder, in the order that they have.
 
-    Null ids come first. Rows that share a ``doc_id`` keep no particular order among themselves.
+    ``tokens`` comes from ``token_table`` over documents that ``in_order`` has sorted.
     """
-    parts = int(tokens.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    ordered = tokens.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
     schema = pa.schema(
         [("part", pa.int32()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
          ("lengths", pa.list_(pa.int32())), ("symbols", pa.binary()), ("frequencies", pa.binary()),
@@ -155,7 +163,7 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
         if packed:
             yield finished()
 
-    rows = ordered.select(F.spark_partition_id().alias("part"), "doc_id", "ids")
+    rows = tokens.select(F.spark_partition_id().alias("part"), "doc_id", "ids")
     rows.mapInArrow(segments, SEGMENT_SCHEMA).write.option("compression", "none").parquet(path)
 
 

@@ -111,7 +111,7 @@ def test_packing_keeps_every_token(docs, rows):
 
 
 def test_token_files_keep_order_and_content(spark, docs, scratch_dir):
-    tokens = token_ids.token_table(docs, vocabulary_text(jobs.TOKENIZER)).cache()
+    tokens = token_ids.token_table(ranged_ans.in_order(docs), vocabulary_text(jobs.TOKENIZER))
     ranged_ans.write_token_files(tokens, f"{scratch_dir}/files")
     found = sorted(ranged_ans.read_token_digests(spark, f"{scratch_dir}/files").collect(), key=lambda r: r.start)
     assert [r.doc_id for r in found] == sorted((r.doc_id for r in found), key=lambda i: -1 if i is None else i)

@@ -23,9 +23,10 @@ FAMILIES = {
     "slavic": ("bg", "cs", "pl", "ru", "sk", "uk"),
 }
 UNKNOWN = "und"
-BUCKETS = 1 << 13
+BUCKET_BITS = 12
+BUCKETS = 1 << BUCKET_BITS
 #: The classifiers learn from about so many labelled documents of each language.
-SAMPLE_PER_LANGUAGE = 500
+SAMPLE_PER_LANGUAGE = 300
 
 #: ASCII characters that are no letters count as spaces.
 LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
@@ -57,7 +58,7 @@ def _trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     letters = np.frombuffer(b"".join(raw) + b"  ", np.uint8).astype(np.uint32)
     mixed = letters[:-2] * np.uint32(0x9E3779B1) + letters[1:-1] * np.uint32(0x85EBCA77)
     mixed += letters[2:] * np.uint32(0xC2B2AE3D)
-    return (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x2C1B3C6D) >> np.uint32(32 - 13), ends - [len(r) for r in raw]
+    return (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x2C1B3C6D) >> np.uint32(32 - BUCKET_BITS), ends - [len(r) for r in raw]
 
 
 def features(texts: list[str]) -> np.ndarray:

@@ -27,14 +27,13 @@ def _col(c: Column | str) -> Column:
 
 def decimal_literal(c: Column | str) -> Column:
     """The double value of a decimal literal, or NULL for NULL, '', 'n/a', '$75' and other text."""
-    c = _col(c)
-    return F.when(c.rlike(DECIMAL_LITERAL), F.regexp_extract(c, DECIMAL_LITERAL, 1)).try_cast("double")
+    # Text that does not match gives '', which casts to NULL.
+    return F.regexp_extract(_col(c), DECIMAL_LITERAL, 1).try_cast("double")
 
 
 def int_literal(c: Column | str) -> Column:
     """The integer value of an integer literal, or NULL for anything else (including overflow)."""
-    c = _col(c)
-    return F.when(c.rlike(INT_LITERAL), F.regexp_extract(c, INT_LITERAL, 1)).try_cast("int")
+    return F.regexp_extract(_col(c), INT_LITERAL, 1).try_cast("int")
 
 
 def text_boolean(c: Column | str) -> Column:

@@ -9,9 +9,9 @@ fixed step and a fixed number of steps, no feature scaling and no penalty:
 
 The linear gradient is ``G w~ - c`` with ``G = mean(x~ x~')`` and ``c = mean(x~ y)``. One distributed
 aggregation gives ``G`` and ``c``, after which every step is a (d+1)x(d+1) product on the driver: the
-same iterates as one pass per step, for the price of one pass. Wide features (above
-``MAX_GRAM_FEATURES``) and the logistic model take one distributed aggregation per step over the input
-cached as per-partition NumPy blocks, each step sending d+1 numbers per partition to the driver.
+same iterates as one pass per step, for the price of one pass. The logistic model takes one distributed
+aggregation per step over the input cached as per-partition NumPy blocks, each step sending d+1 numbers
+per partition to the driver.
 
 Models score with column expressions (no Python UDF), persist as parameters plus one Parquet row of
 weights, and can be registered as SQL functions.
@@ -19,6 +19,8 @@ weights, and can be registered as SQL functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel, keyword_only
@@ -40,9 +42,6 @@ from pyspark.ml.util import (
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Up to this many features the linear fit uses the one-pass sufficient statistics.
-MAX_GRAM_FEATURES = 256
-
 
 class _GDParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasMaxIter, HasStepSize, HasTol):
     initialWeights = Param(
@@ -64,43 +63,66 @@ def _feature_array(features: str) -> Column:
     return vector_to_array(F.col(features), "float64")
 
 
-def _checked_input(dataset: DataFrame, features: str, label: str) -> tuple[DataFrame, int, int]:
-    """Features as an array plus the label; raises on empty input, NULL or ragged features."""
-    rows = dataset.select(_feature_array(features).alias("x"), F.col(label).cast("double").alias("y"))
-    stats = rows.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.col("x").isNull().cast("long")).alias("null_x"),
-        F.sum(F.col("y").isNull().cast("long")).alias("null_y"),
-        F.min(F.size("x")).alias("d_min"),
-        F.max(F.size("x")).alias("d_max"),
-    ).first()
-    if not stats["n"]:
+def _check(n: int, nulls: int, shortest: int, longest: int) -> None:
+    if not n:
         raise ValueError("cannot fit on empty input")
-    if stats["null_x"] or stats["null_y"]:
+    if nulls:
         raise ValueError("features and label must not be NULL")
-    if stats["d_min"] != stats["d_max"]:
+    if shortest != longest:
         raise ValueError("feature vectors differ in length")
-    return rows, int(stats["n"]), int(stats["d_max"])
-
-
-def _gram(rows: DataFrame, d: int, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """``G = mean(x~ x~')`` and ``c = mean(x~ y)`` in one aggregation (upper triangle only)."""
-    x = [F.col("x")[i] for i in range(d)] + [F.lit(1.0)]
-    aggs = []
-    for i in range(d + 1):
-        for j in range(i, d + 1):
-            if i == d and j == d:
-                continue
-            aggs.append(F.sum(x[i] * x[j]).alias(f"g{i}_{j}"))
-        aggs.append(F.sum(x[i] * F.col("y")).alias(f"c{i}"))
-    r = rows.agg(*aggs).first()
-    g = np.zeros((d + 1, d + 1))
-    c = np.zeros(d + 1)
-    for i in range(d + 1):
-        for j in range(i, d + 1):
-            g[i, j] = g[j, i] = float(n) if (i == d and j == d) else r[f"g{i}_{j}"]
-        c[i] = r[f"c{i}"]
-    return g / n, c / n
+
+
+def _checked_size(rows: DataFrame) -> tuple[int, int]:
+    """Row and feature counts; raises on empty input, NULL or ragged features."""
+    n, nulls, shortest, longest = rows.agg(
+        F.count(F.lit(1)),
+        F.sum(F.col("x").isNull().cast("int") + F.col("y").isNull().cast("int")),
+        F.min(F.size("x")),
+        F.max(F.size("x")),
+    ).first()
+    _check(n, nulls, shortest, longest)
+    return n, longest
+
+
+def _gram(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """``G = mean(x~ x~')`` and ``c = mean(x~ y)`` in one pass, which also checks the rows.
+
+    Each partition multiplies its rows in blocks and sends one matrix of all sums.
+    """
+    nothing = (0, 0, (1 << 31) - 1, -1, 0.0)
+
+    def merge(a, b):
+        shortest, longest = min(a[2], b[2]), max(a[3], b[3])
+        return a[0] + b[0], a[1] + b[1], shortest, longest, a[4] + b[4] if shortest == longest else 0.0
+
+    def add_up(batches):
+        total = nothing
+        for batch in batches:
+            x, y = batch.columns
+            nulls = x.null_count + y.null_count
+            sizes = x.value_lengths().drop_null().to_numpy()
+            shortest, longest = sizes.min(initial=nothing[2]), sizes.max(initial=nothing[3])
+            sums = 0.0
+            if not nulls and shortest == longest:
+                features = x.flatten().to_numpy().reshape(len(y), longest)
+                z = np.column_stack([features, np.ones(len(y)), y.to_numpy()])
+                sums = z.T @ z
+            total = merge(total, (len(y), nulls, int(shortest), int(longest), sums))
+        *counts, sums = total
+        yield pa.RecordBatch.from_pylist([dict(zip(names, [*counts, np.asarray(sums).tobytes()]))], schema=arrow)
+
+    names = ["n", "nulls", "shortest", "longest", "sums"]
+    arrow = pa.schema([*((c, pa.int64()) for c in names[:4]), ("sums", pa.binary())])
+    parts = rows.mapInArrow(add_up, "n long, nulls long, shortest long, longest long, sums binary").rdd
+
+    def unpacked(r):
+        side = r.longest + 2
+        sums = np.frombuffer(r.sums)
+        return (*r[:4], sums.reshape(side, side) if len(sums) == side * side else 0.0)
+
+    n, nulls, shortest, longest, sums = parts.map(unpacked).treeAggregate(nothing, merge, merge)
+    _check(n, nulls, shortest, longest)
+    return sums[:-1, :-1] / n, sums[:-1, -1] / n
 
 
 class _Blocks:
@@ -129,12 +151,12 @@ class _Blocks:
         self.n = n
         self.depth = 2 if parts > 64 else 1
 
-    def mean_gradient(self, w: np.ndarray, logistic: bool) -> np.ndarray:
+    def mean_gradient(self, w: np.ndarray) -> np.ndarray:
         d = self.d
 
         def partial(block):
             z = block[:, :d] @ w[:d] + w[d]
-            resid = (1.0 / (1.0 + np.exp(-z)) if logistic else z) - block[:, d]
+            resid = 1.0 / (1.0 + np.exp(-z)) - block[:, d]
             return np.append(block[:, :d].T @ resid, resid.sum())
 
         total = self.rdd.map(partial).treeReduce(np.add, depth=self.depth) if self.depth > 1 else self.rdd.map(partial).reduce(np.add)
@@ -144,34 +166,17 @@ class _Blocks:
         self.rdd.unpersist()
 
 
-def _descend(
-    rows: DataFrame, n: int, d: int, w0: np.ndarray, steps: int, step: float, logistic: bool, tol: float = 0.0
-) -> np.ndarray:
-    """``steps`` updates from ``w0``; with ``tol > 0``, stop early once no weight moves more than tol."""
-    w = w0.copy()
-    if not logistic and d <= MAX_GRAM_FEATURES:
-        g, c = _gram(rows, d, n)
-        # Divergence shows as non-finite weights, which are checked after every step.
-        with np.errstate(over="ignore", invalid="ignore"):
-            for _ in range(steps):
-                move = step * (g @ w - c)
-                w = w - move
-                if not np.all(np.isfinite(w)):
-                    raise ArithmeticError("weights became non-finite; lower stepSize")
-                if tol > 0 and np.max(np.abs(move)) <= tol:
-                    break
-        return w
-    blocks = _Blocks(rows, d, n)
-    try:
+def _descend(gradient: Callable, w: np.ndarray, steps: int, step: float, tol: float) -> np.ndarray:
+    """``steps`` updates from ``w``; with ``tol > 0``, stop early once no weight moves more than tol."""
+    # Divergence shows as non-finite weights, which are checked after every step.
+    with np.errstate(over="ignore", invalid="ignore"):
         for _ in range(steps):
-            move = step * blocks.mean_gradient(w, logistic)
+            move = step * gradient(w)
             w = w - move
             if not np.all(np.isfinite(w)):
                 raise ArithmeticError("weights became non-finite; lower stepSize")
             if tol > 0 and np.max(np.abs(move)) <= tol:
                 break
-    finally:
-        blocks.release()
     return w
 
 
@@ -203,14 +208,28 @@ class _GDEstimator(Estimator, _GDParams, DefaultParamsReadable, DefaultParamsWri
 
     def _fit(self, dataset: DataFrame):
         self._check_features(dataset)
-        rows, n, d = _checked_input(dataset, self.getFeaturesCol(), self.getLabelCol())
+        features = _feature_array(self.getFeaturesCol())
+        rows = dataset.select(features.alias("x"), F.col(self.getLabelCol()).cast("double").alias("y"))
+        if self._logistic:
+            n, d = _checked_size(rows)
+        else:
+            g, c = _gram(rows)
+            d = len(c) - 1
         if self.isDefined(self.initialWeights) and self.isSet(self.initialWeights):
             w0 = np.array(self.getOrDefault(self.initialWeights), dtype=np.float64)
             if w0.shape != (d + 1,):
                 raise ValueError(f"initialWeights needs {d + 1} values (bias last)")
         else:
             w0 = np.zeros(d + 1)
-        w = _descend(rows, n, d, w0, self.getMaxIter(), self.getStepSize(), self._logistic, self.getTol())
+        settings = self.getMaxIter(), self.getStepSize(), self.getTol()
+        if self._logistic:
+            blocks = _Blocks(rows, d, n)
+            try:
+                w = _descend(blocks.mean_gradient, w0, *settings)
+            finally:
+                blocks.release()
+        else:
+            w = _descend(lambda w: g @ w - c, w0, *settings)
         model = self._model_class(weights=[float(v) for v in w[:d]], bias=float(w[d]))
         return self._copyValues(model)
 

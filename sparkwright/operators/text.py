@@ -101,7 +101,7 @@ def word2vec_partitions(n_tokens: int, tokens_per_partition: int = 250_000) -> i
     One partition trains exactly like a single machine; more partitions train in parallel and
     average their updates, which is needed once the corpus no longer fits one task.
     """
-    return max(1, min(4096, -(-n_tokens // tokens_per_partition)))
+    return max(1, -(-n_tokens // tokens_per_partition))
 
 
 def spread(df: DataFrame, min_partitions: int) -> DataFrame:

@@ -20,6 +20,7 @@ from sparkwright.sources.tables import read_table
 from sparkwright.workspace import fresh_folder
 
 FILE = "source_file"
+PARTIALS = f"{FILE} string, n long, mean double, variance double"
 
 
 def parsed_prices(listings: DataFrame, keep: tuple[str, ...] = ("listing_id", FILE)) -> DataFrame:
@@ -150,12 +151,14 @@ PRICE_MOMENTS_BY_ROOM_TYPE_SQL = (
 # --- resumable job -----------------------------------------------------------------------------
 
 
-def stored_partials(spark: SparkSession, store: str) -> DataFrame | None:
-    """The partials committed so far under ``store``, or None before the first commit."""
+def stored_partials(spark: SparkSession, store: str) -> DataFrame:
+    """The partials committed so far under ``store``; none before the first commit."""
     try:
-        return spark.read.parquet(store)
-    except AnalysisException:
-        return None
+        return spark.read.schema(PARTIALS).parquet(store).select(FILE, "n", "mean", "variance")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], PARTIALS)
 
 
 def resumable_price_moments(
@@ -167,31 +170,24 @@ def resumable_price_moments(
     """Count, mean and sample variance that resumes from stored per-file partials.
 
     Partials ``(source_file, n, mean, variance)`` are appended under ``store``, each commit into its
-    own sub-folder written by one Spark job, so a stop leaves only whole commits behind. A run first
-    reads the stored partials, computes partials only for files that have none and commits them
-    (``files_per_commit`` files at a time, or all at once), then merges everything stored. A file's
-    partial is stored at most once, and a finished file's rows are not aggregated again.
+    own sub-folder written by one Spark job, so a stop leaves only whole commits behind. A run computes
+    partials only for files that have none and commits them (about ``files_per_commit`` files at a time,
+    or all at once), then merges everything stored. A file's partial is stored at most once, with
+    ``n = 0`` for a file without a usable price, and a finished file's rows are not aggregated again.
     """
-    done = stored_partials(spark, store)
-    pending = listings_df
-    if done is not None:
-        # One name per finished export file: a file listing, like the one Spark's driver makes to
-        # read files. As a filter it prunes rows at the scan, with no shuffle of a hot file's rows.
-        finished = sorted({r[FILE] for r in done.select(FILE).distinct().collect()})
-        if finished:
-            pending = listings_df.where(~F.col(FILE).isin(finished))
-    if files_per_commit is None:
-        groups: list[list[str] | None] = [None]
-    else:
-        names = sorted(r[FILE] for r in pending.select(FILE).distinct().collect())
-        groups = [names[i : i + files_per_commit] for i in range(0, len(names), files_per_commit)]
-    for names in groups:
-        part = pending if names is None else pending.where(F.col(FILE).isin(names))
-        file_partials(part).write.mode("errorifexists").parquet(f"{store}/commit={uuid.uuid4().hex}")
-    stored = stored_partials(spark, store)
-    if stored is None:
-        stored = spark.createDataFrame([], "source_file string, n long, mean double, variance double")
-    return merge_moments(stored.select(FILE, "n", "mean", "variance"))
+    finished = stored_partials(spark, store).select(F.col(FILE).alias("finished"))
+    pending = listings_df.join(finished, F.col(FILE).eqNullSafe(F.col("finished")), "left_anti")
+    groups = 1
+    if files_per_commit is not None:
+        groups = -(-pending.select(FILE).distinct().count() // files_per_commit)
+    for group in range(groups):
+        # The files stored by earlier groups are none of this one, so ``pending`` needs no second look.
+        part = pending.where(F.pmod(F.xxhash64(FILE), F.lit(groups)) == group)
+        partials = part.select(FILE, decimal_literal("price").alias("price")).groupBy(FILE).agg(
+            F.count("price").alias("n"), F.avg("price").alias("mean"), F.var_samp("price").alias("variance")
+        )
+        partials.write.mode("errorifexists").parquet(f"{store}/commit={uuid.uuid4().hex}")
+    return merge_moments(stored_partials(spark, store))
 
 
 def price_moments_restart(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:

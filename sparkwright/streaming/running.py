@@ -100,8 +100,8 @@ def current_tag_counts(spark: SparkSession, output: str) -> DataFrame:
 def _stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
     """Folder and file pattern that stream one table, stored as one file or as a folder of files."""
     path = table_path(tables_dir, name)
-    files = spark.read.parquet(path).inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+    first = spark.read.parquet(path).select("_metadata.file_path").first()
+    if first and first[0].endswith(f"/{name}.parquet"):
         return tables_dir, f"{name}.parquet"
     return path, "*.parquet"
 

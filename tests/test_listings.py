@@ -98,6 +98,17 @@ def test_restart_resumes_without_double_counting(spark, sf001, scratch_dir):
         assert got.variance == pytest.approx(whole.variance, rel=1e-9)
 
 
+def test_restart_stores_files_without_usable_prices_once(spark, scratch_dir):
+    rows = [("a", "10"), ("a", "20"), ("b", "n/a"), (None, "30"), ("c", None)]
+    listings = spark.createDataFrame(rows, "source_file string, price string")
+    store = f"{scratch_dir}/partials"
+    for files_per_commit in (None, 1, None):
+        got = L.resumable_price_moments(spark, listings, store, files_per_commit).first()
+        assert (got.n, got.mean, got.variance) == (3, 20.0, pytest.approx(100.0))
+    stored = {r.source_file: r.n for r in spark.read.parquet(store).collect()}
+    assert stored == {"a": 2, "b": 0, None: 1, "c": 0} and spark.read.parquet(store).count() == 4
+
+
 def test_unicode_white_space_around_prices(spark, scratch_dir):
     # Made-up export prices padded with no-break, ideographic and next-line spaces.
     prices = [" 95 ", "　12.5", "7\u0085", " -1e1\t", "9​"]

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from sparkwright.operators.gradient import LinearGDModel, LinearGDRegression, LogisticGDModel, LogisticGDRegression
@@ -175,15 +176,24 @@ def test_estimator_defaults_setters_and_copies(spark, sf001):
         model.transform(data.withColumn("features", F.lit(1.0)))
 
 
-def test_wide_linear_path_matches_numpy(spark, sf001, monkeypatch):
-    from sparkwright.operators import gradient
-
-    data, pdf = _planted(spark, sf001)
-    x = pdf[planted.COORDS].to_numpy()
-    monkeypatch.setattr(gradient, "MAX_GRAM_FEATURES", 1)
-    monkeypatch.setattr(gradient._Blocks, "BLOCK_BYTES", 700 * 8 * 4)
-    model = LinearGDRegression(labelCol="y_linear", maxIter=12, stepSize=0.5).fit(data.repartition(2))
-    assert [*model.weights, model.bias] == pytest.approx(list(_numpy_gd(x, pdf.y_linear.to_numpy(), 12, 0.5, False)), abs=1e-9)
+def test_linear_fit_on_many_features_matches_numpy(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(300, 200))
+    y = x @ rng.normal(size=200) + 1.5
+    data = spark.createDataFrame([(Vectors.dense(r), float(v)) for r, v in zip(x, y)], ["features", "label"])
+    model = LinearGDRegression(maxIter=40, stepSize=0.2).fit(data.repartition(3))
+    assert [*model.weights, model.bias] == pytest.approx(list(_numpy_gd(x, y, 40, 0.2, False)), abs=1e-9)
+
+
+@pytest.mark.parametrize("estimator", [LinearGDRegression, LogisticGDRegression])
+def test_unusable_rows_are_refused(spark, estimator):
+    rows = [(Vectors.dense([1.0, 2.0]), 1.0), (Vectors.dense([0.0, 1.0]), 0.0)]
+    data = spark.createDataFrame(rows, ["features", "label"])
+    ragged = data.union(spark.createDataFrame([(Vectors.dense([1.0]), 1.0)], ["features", "label"]))
+    unlabelled = data.withColumn("label", F.when(F.col("label") > 0, F.col("label")))
+    for bad in (data.where(F.lit(False)), ragged, unlabelled):
+        with pytest.raises(ValueError):
+            estimator(maxIter=2).fit(bad)
 
 
 def test_array_dot_matches_unrolled_dot(spark):

@@ -8,7 +8,7 @@ linear support vector machines of its own. Features are the relative frequencies
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, groupby, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +25,7 @@ FAMILIES = {
 UNKNOWN = "und"
 BUCKET_BITS = 12
 BUCKETS = 1 << BUCKET_BITS
-#: The classifiers learn from about so many labelled documents of each language.
+#: The classifiers learn from at most so many distinct texts of each language.
 SAMPLE_PER_LANGUAGE = 300
 
 #: ASCII characters that are no letters count as spaces.
@@ -108,29 +108,39 @@ def learn_languages(x: np.ndarray, languages: np.ndarray) -> LanguageModel:
 
 
 def fit_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Learn from documents with ``text`` and ``lang``, of which a bounded sample is taken.
+    """Learn from documents with ``text`` and ``lang``: ``per_language`` distinct texts of each language, or all.
 
-    A hash of the text decides whether a document is in the sample, so the sample doesn't depend on
-    how the table is stored. Whole texts are used. Rows with a null or empty text or language are left out.
+    These are the texts with the smallest hashes, so the sample doesn't depend on how the table is stored
+    or how often a text occurs. Whole texts are used. Rows with a null or empty text or language are left out.
     """
-    labelled = labelled.where("length(text) > 0 AND length(lang) > 0").select("text", "lang")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    if not counts:
+    place = F.shiftrightunsigned(F.xxhash64("text"), 1)
+    # Steps of a logarithmic scale: the few lowest hold the smallest hashes, whatever the number of texts.
+    step = F.floor(F.log2(place + F.lit(1)) * 16).cast("int")
+    labelled = labelled.where("length(text) > 0 AND length(lang) > 0")
+    labelled = labelled.select("lang", place.alias("place"), step.alias("step"), "text")
+    steps = labelled.select("lang", "place", "step").distinct().groupBy("lang", "step").count()
+    last: dict[str, int] = {}
+    taken: dict[str, int] = {}
+    for r in sorted(steps.collect(), key=lambda r: r["step"]):
+        if taken.get(r["lang"], 0) < per_language:
+            taken[r["lang"]] = taken.get(r["lang"], 0) + r["count"]
+            last[r["lang"]] = r["step"]
+    if not last:
         return learn_languages(np.zeros((0, BUCKETS), np.float32), np.array([], dtype=str))
-    share = F.create_map(*(F.lit(v) for lang, n in counts.items() for v in (lang, min(1.0, per_language / n))))
-    drawn = (F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)) < share[F.col("lang")]
+    drawn = F.col("step") <= F.create_map(*(F.lit(v) for pair in last.items() for v in pair))[F.col("lang")]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = features(batch.column(0).to_pylist()) if batch.num_rows else []
+            x = features(batch.column(2).to_pylist()) if batch.num_rows else []
             yield pa.RecordBatch.from_arrays(
-                [batch.column(1), pa.array([row.tobytes() for row in x], pa.binary())], ["lang", "features"]
+                [*batch.columns[:2], pa.array([row.tobytes() for row in x], pa.binary())], ["lang", "place", "features"]
             )
 
-    lowered = labelled.where(drawn).select(F.lower("text").alias("text"), "lang")
-    rows = lowered.mapInArrow(measure, "lang string, features binary").orderBy("lang", F.xxhash64("features")).collect()
-    x = np.frombuffer(b"".join(r["features"] for r in rows), np.float32).reshape(-1, BUCKETS)
-    return learn_languages(x, np.array([r["lang"] for r in rows], dtype=str))
+    texts = labelled.where(drawn).groupBy("lang", "place").agg(F.lower(F.min("text")).alias("text"))
+    rows = sorted(texts.mapInArrow(measure, "lang string, place long, features binary").collect(), key=lambda r: r[:2])
+    chosen = [r for _, own in groupby(rows, key=lambda r: r["lang"]) for r in islice(own, per_language)]
+    x = np.frombuffer(b"".join(r["features"] for r in chosen), np.float32).reshape(-1, BUCKETS)
+    return learn_languages(x, np.array([r["lang"] for r in chosen], dtype=str))
 
 
 def _winner(names: list[str], values: dict[Decision, np.ndarray], n: int) -> tuple[np.ndarray, np.ndarray]:

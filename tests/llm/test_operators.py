@@ -139,6 +139,18 @@ def test_licences_languages_and_round_trip(docs, rows):
     assert {r.lang_pred for r in found} == {"en", "und"} and len(found) == len(rows)
 
 
+def test_every_language_is_learned_from_distinct_texts(spark, monkeypatch):
+    """Many copies of few texts neither hide a language nor fill its sample."""
+    draw = random.Random(5)
+    made_up = [" ".join(draw.choices(["der", "und", "nicht", "ist"], k=30)) for _ in range(5)]
+    others = [" ".join(draw.choices(["the", "and", "not", "is"], k=30)) for _ in range(60)]
+    table = spark.createDataFrame([(t, "de") for t in made_up * 400] + [(t, "en") for t in others], "text string, lang string")
+    learned = []
+    monkeypatch.setattr(language_id, "learn_languages", lambda x, languages: learned.extend(languages))
+    language_id.fit_language_model(table.repartition(3), per_language=20)
+    assert (learned.count("de"), learned.count("en")) == (5, 20)
+
+
 def test_held_out_documents(spark, sf0001):
     """On prose the language is found and the model beats word frequencies."""
     languages = jobs.document_languages(spark, sf0001).join(jobs.documents(spark, sf0001).select("doc_id", "lang"), "doc_id")

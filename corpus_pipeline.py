@@ -16,8 +16,9 @@ from sparkwright.llm.vocabulary import vocabulary_text
 from sparkwright.workspace import fresh_folder
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-#: Less sure predictions than this mean that the text is in none of the languages.
-LEAST_LANGUAGE_SCORE = 0.2
+#: A text that fits its likeliest language less than this is in none of the languages. Held-out prose of 50 words
+#: or more has 1 at least, and nearly all prose in a language that the model hasn't learned is below 0.
+LEAST_LANGUAGE_FIT = 0.5
 
 
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -29,7 +30,7 @@ def language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame
     """Keep the documents whose language is recognised."""
     model = language_id.fit_language_model(docs)
     found = language_id.identify_languages(docs, model, *(F.col(c) for c in COLUMNS[1:]))
-    return found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(*COLUMNS)
+    return found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("fit") >= LEAST_LANGUAGE_FIT)).select(*COLUMNS)
 
 
 def near_copy_removal(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -69,7 +69,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from two thirds of the labelled ones."""
     docs, held_out = documents(spark, tables_dir), F.coalesce(fold(3) == 1, F.lit(False))
     model = language_id.fit_language_model(docs.where(~held_out))
-    return language_id.identify_languages(docs, model, held_out.alias("held_out"))
+    return language_id.identify_languages(docs, model, held_out.alias("held_out")).drop("fit")
 
 
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,9 @@
 Close relatives are hard to tell apart next to unrelated languages, so each step has one-versus-one
 linear support vector machines of its own. Features are the relative frequencies of letter trigrams
 (as UTF-8 bytes, lower-cased), hashed. Scoring looks up and adds the weights of a whole text's trigrams.
+
+The classifiers always name one of the languages they know. How well a text fits the named language is
+measured apart, by how much likelier its trigrams are there than by chance.
 """
 
 from __future__ import annotations
@@ -48,6 +51,7 @@ class LanguageModel(NamedTuple):
     decisions: list[Decision]
     weights: np.ndarray  # a row per bucket, a column per decision
     bias: np.ndarray
+    likelihood: np.ndarray  # a row per language in alphabetical order, a column per bucket: log2, 0 is chance
 
 
 def _trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -104,7 +108,10 @@ def learn_languages(x: np.ndarray, languages: np.ndarray) -> LanguageModel:
         rows = (label == first) | (label == second)
         w, bias[n] = fit_svm((x[rows] * scale).astype(np.float32), label[rows] == first)
         weights[:, n] = w * scale
-    return LanguageModel(families, [d for d, _ in pairs], weights, bias)
+    # Chance counts as one more text, so what few texts lack is no proof against a language.
+    seen = [(x[languages == n].sum(axis=0) + 1 / BUCKETS) / ((languages == n).sum() + 1) for n in known]
+    likelihood = np.log2(np.array(seen, np.float32).reshape(-1, BUCKETS) * BUCKETS)
+    return LanguageModel(families, [d for d, _ in pairs], weights, bias, likelihood)
 
 
 def fit_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
@@ -156,8 +163,8 @@ def _winner(names: list[str], values: dict[Decision, np.ndarray], n: int) -> tup
     return best, np.where(np.isinf(closest[best, np.arange(n)]), 1.0, 1 / (1 + np.exp(-3 * margin)))
 
 
-def predict(model: LanguageModel, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Language and score of lower-cased texts."""
+def predict(model: LanguageModel, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Language, score and fit of lower-cased texts."""
     buckets, starts = _trigrams(texts)
     lengths = np.diff(np.append(starts, len(buckets)))
     values = {
@@ -172,12 +179,16 @@ def predict(model: LanguageModel, texts: list[str]) -> tuple[np.ndarray, np.ndar
         here = family == n
         language[here] = np.array(model.families[name], dtype=object)[member[here]]
         score = np.where(here, score * sure, score)
-    return language, score
+    row = np.searchsorted(sorted(sum(model.families.values(), [])), language.astype(str)).astype(np.uint32)
+    each = model.likelihood.ravel()[buckets + np.repeat(row * np.uint32(BUCKETS), lengths)]
+    return language, score, np.add.reduceat(each, starts, dtype=np.float64) / lengths
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, *keep: Column) -> DataFrame:
-    """``doc_id``, the columns ``keep``, ``lang_pred`` and ``score`` (0 to 1) of every document.
+    """``doc_id``, the columns ``keep``, ``lang_pred``, ``score`` (0 to 1) and ``fit`` of every document.
 
+    ``score`` tells how sure the choice among the known languages is. ``fit`` tells whether the text is in
+    that language at all: the mean log2 of how much likelier its trigrams are there than by chance.
     Texts that are null or have no letter get ``und`` and 0, as do all texts if the model knows no language.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -187,14 +198,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *keep: Column) ->
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 texts = part.column(part.num_columns - 1).to_pylist()
-                language, score = np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts))
+                language, (score, fit) = np.full(len(texts), UNKNOWN, dtype=object), np.zeros((2, len(texts)))
                 full = [n for n, t in enumerate(texts) if t is not None]
                 if full and shared.value.families:
-                    language[full], score[full] = predict(shared.value, [texts[n] for n in full])
-                columns = [*part.columns[:-1], pa.array(language, pa.string()), pa.array(score)]
-                yield pa.RecordBatch.from_arrays(columns, [*part.schema.names[:-1], "lang_pred", "score"])
+                    language[full], score[full], fit[full] = predict(shared.value, [texts[n] for n in full])
+                columns = [*part.columns[:-1], pa.array(language, pa.string()), pa.array(score), pa.array(fit)]
+                yield pa.RecordBatch.from_arrays(columns, [*part.schema.names[:-1], "lang_pred", "score", "fit"])
 
     text = F.when(F.col("text").rlike(r"\p{L}"), F.lower("text")).alias("_text")
     rows = docs.select("doc_id", *keep, text)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema[:-1])
-    return rows.mapInArrow(classify, f"{schema}, lang_pred string, score double")
+    return rows.mapInArrow(classify, f"{schema}, lang_pred string, score double, fit double")

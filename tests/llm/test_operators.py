@@ -9,6 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sparkwright.llm import boundary_bpe, edit_fingerprints, jobs, language_id, license_scan, maxent_lm, near_copies
 from sparkwright.llm import packing, quality_rules, ranged_ans, repeat_removal, token_ids
 from sparkwright.llm.vocabulary import vocabulary_text
@@ -151,6 +152,23 @@ def test_every_language_is_learned_from_distinct_texts(spark, monkeypatch):
     assert (learned.count("de"), learned.count("en")) == (5, 20)
 
 
+def test_texts_in_no_known_language_go(spark):
+    """Clean texts stay, while a language without labelled texts and random letters go."""
+    draw = random.Random(7)
+    words = {
+        "de": "der die und nicht ist eine auch werden zwischen schon durch haben wieder immer".split(),
+        "en": "the and not with this have which from would there their about other should".split(),
+        "es": "el los para como pero más está cuando también porque desde nosotros siempre ella".split(),
+        "fr": "le les dans pour mais plus avec cette nous vous être toujours depuis quand".split(),
+        None: "ja ei hän mutta kun niin oli olla myös kanssa jälkeen yhdessä kuitenkin täällä".split(),
+    }
+    table = [(" ".join(draw.choices(own, k=80)), lang) for lang, own in words.items() for _ in range(30)]
+    table += [("".join(draw.choices("abcdefghijklmnopqrstuvwxyz   ", k=500)), None) for _ in range(10)]
+    docs = spark.createDataFrame([(n, t, lang, "made up", len(t)) for n, (t, lang) in enumerate(table)], corpus_pipeline.COLUMNS)
+    kept = {r.doc_id for r in corpus_pipeline.language(spark, docs, "").collect()}
+    assert kept == {n for n, (_, lang) in enumerate(table) if lang}
+
+
 def test_held_out_documents(spark, sf0001):
     """On prose the language is found and the model beats word frequencies."""
     languages = jobs.document_languages(spark, sf0001).join(jobs.documents(spark, sf0001).select("doc_id", "lang"), "doc_id")

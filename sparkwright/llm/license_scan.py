@@ -1,9 +1,9 @@
-"""Licence notices in documents: winnowed fingerprints find candidates, banded alignment measures them.
+"""Licence notices in documents: a few words of each template find candidates, banded alignment measures them.
 
-The templates' word triples are hashed, and of every few triples in a row the smallest hash stays. An
-inverted index maps these to templates and places. A document's own triples look themselves up in it.
-Every hit proposes where the template would start; an alignment in a narrow band around that start then
-counts the template's words that occur in order.
+A notice may lack some of its template's words. One more of these than may be missing are chosen as the
+template's fingerprint, so every notice has at least one of them. The longest words are taken, as they are
+rare elsewhere. Each place of such a word proposes where the template would start. Where enough words of
+the template stand around it, an alignment in a band around that start counts those that occur in order.
 """
 
 from __future__ import annotations
@@ -18,11 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkwright.llm.license_templates import LICENSE_TEMPLATES
-from sparkwright.llm.words import PLAIN, hashed_words, mixed
+from sparkwright.llm.words import PLAIN, hashed_words
 
-GRAM = 3
-#: A run of so many triples that a document shares with a template always has a hit.
-WINNOW = 2
+LEAST_WORDS = 3
 #: Letters and digits of ASCII, and everything beyond it.
 WORD = re.compile(r"[0-9A-Za-z\u0080-\U0010ffff]+")
 WORDS_ONLY = bytes(PLAIN[b] if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
@@ -32,39 +30,53 @@ MATCH_SCHEMA = (
 )
 
 
-class TemplateIndex(NamedTuple):
-    """``hashes`` in ascending order, each with its template and its place there."""
+class Template(NamedTuple):
+    """``needed`` words make a notice. ``chosen`` are the places of the words that find it, ``band`` is how far
+    words may be moved by others that are missing or added."""
 
+    name: str
+    words: list[str]
     hashes: np.ndarray
-    template: np.ndarray
-    place: np.ndarray
-    names: list[str]
-    words: list[list[str]]
+    needed: int
+    chosen: list[int]
+    band: int
 
 
-def grams(hashes: np.ndarray) -> np.ndarray:
-    if len(hashes) < GRAM:
-        return np.empty(0, np.uint64)
-    total = np.zeros(len(hashes) - GRAM + 1, np.uint64)
-    for n in range(GRAM):
-        total = total * np.uint64(0x9E3779B97F4A7C15) + hashes[n : n + len(total)]
-    return mixed(total)
-
-
-def index_templates(templates: dict[str, str]) -> TemplateIndex:
+def index_templates(templates: dict[str, str], least: float = 0.8) -> list[Template]:
     """Templates need three words at least."""
-    rows = []
-    for number, text in enumerate(templates.values()):
-        own = grams(hashed_words([text], WORDS_ONLY).hashes)
-        if not len(own):
-            raise ValueError(f"a licence template needs {GRAM} words or more: {text!r}")
-        windows = np.lib.stride_tricks.sliding_window_view(own, min(WINNOW, len(own)))
-        chosen = np.unique(np.argmin(windows, axis=1) + np.arange(len(windows)))
-        rows += [(own[place], number, place) for place in chosen]
-    rows.sort()
-    hashes, template, place = zip(*rows)
-    words = [[w.lower() for w in WORD.findall(t)] for t in templates.values()]
-    return TemplateIndex(np.array(hashes), np.array(template), np.array(place), list(templates), words)
+    index = []
+    for name, text in templates.items():
+        words = [w.lower() for w in WORD.findall(text)]
+        if len(words) < LEAST_WORDS:
+            raise ValueError(f"a licence template needs {LEAST_WORDS} words or more: {text!r}")
+        needed = next(n for n in range(1, len(words) + 1) if n >= least * len(words))
+        missing = len(words) - needed
+        chosen = sorted(range(len(words)), key=lambda n: (-len(words[n]), n))[: missing + 1]
+        hashes = hashed_words([text.lower()], WORDS_ONLY).hashes
+        index.append(Template(name, words, hashes, needed, chosen, max(2, len(words) // 10, missing)))
+    return index
+
+
+def find_candidates(texts: list[str], index: list[Template]) -> dict[int, list[tuple[int, int]]]:
+    """For the number of each text with candidates, the templates and the words at which they would start."""
+    hashes, ends, _ = hashed_words([t.lower() for t in texts], WORDS_ONLY)
+    starts = np.append(0, ends[:-1])
+    found: dict[int, list[tuple[int, int]]] = {}
+    # Most words are in no template.
+    places = np.flatnonzero(np.isin(hashes, np.concatenate([t.hashes for t in index])))
+    hashes = hashes[places]
+    for number, template in enumerate(index):
+        inside = places[np.isin(hashes, template.hashes)]
+        for chosen in template.chosen:
+            at = places[hashes == template.hashes[chosen]]
+            text = np.searchsorted(ends, at, side="right")
+            first = at - chosen
+            low = np.maximum(first - template.band, starts[text])
+            high = np.minimum(first + len(template.words) + template.band, ends[text])
+            enough = np.searchsorted(inside, high) - np.searchsorted(inside, low) >= template.needed
+            for n, start in zip(text[enough].tolist(), (first - starts[text])[enough].tolist()):
+                found.setdefault(n, []).append((number, start))
+    return found
 
 
 def align(template: list[str], words: list[str], start: int, band: int) -> tuple[int, int, int]:
@@ -90,24 +102,20 @@ def align(template: list[str], words: list[str], start: int, band: int) -> tuple
     return count, -first, last
 
 
-def scan_text(text: str, hits: list[tuple[int, int]], index: TemplateIndex, least: float) -> list[tuple]:
+def scan_text(text: str, hits: list[tuple[int, int]], index: list[Template]) -> list[tuple]:
     """Matches of one text. ``hits`` are templates and the words at which they would start."""
     spots = [m.span() for m in WORD.finditer(text)]
     words = [text[a:b].lower() for a, b in spots]
-    found, done = [], {}
+    found = []
     for number, start in sorted(set(hits)):
-        template = index.words[number]
-        band = max(2, len(template) // 10)
-        if start <= done.get(number, -(1 << 60)):
-            continue
-        count, first, last = align(template, words, start, band)
-        if count >= least * len(template):
+        template = index[number]
+        count, first, last = align(template.words, words, start, template.band)
+        if count >= template.needed:
             a, b = spots[first][0], spots[last][1]
-            found.append((index.names[number], count / len(template), count, a, b, text[a:b]))
-            done[number] = start + band
-    # Of notices that overlap, the one with the best coverage stands.
+            found.append((template.name, count / len(template.words), count, a, b, text[a:b]))
+    # Of notices that overlap, the one with the best coverage stands, and the shortest of equal ones.
     chosen: list[tuple] = []
-    for match in sorted(found, key=lambda m: (-m[1], -m[2], m[3])):
+    for match in sorted(found, key=lambda m: (-m[1], -m[2], m[4] - m[3], m[3])):
         if all(match[4] <= other[3] or other[4] <= match[3] for other in chosen):
             chosen.append(match)
     return sorted(chosen, key=lambda m: m[3])
@@ -118,33 +126,22 @@ def scan_licenses(
 ) -> DataFrame:
     """Every place where a document has ``least_coverage`` of a template's words, in order.
 
+    Words may be added in between, on balance as many as may be missing, a tenth of the template or two.
     Where several templates fit, the one that is covered best is reported.
 
     Returns ``doc_id``, ``license``, ``coverage`` (share of the template), ``matched_words``, ``start`` and
     ``end`` (characters) and ``matched_text``. Documents without a notice, and null texts, have no row.
     """
-    index = index_templates(templates)
+    index = index_templates(templates, least_coverage)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[tuple] = []
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                hashes, ends, _ = hashed_words(part.column(1).to_pylist(), WORDS_ONLY)
-                own = grams(hashes)
-                low = np.searchsorted(index.hashes, own, side="left")
-                places = np.flatnonzero(index.hashes[np.minimum(low, len(index.hashes) - 1)] == own)
-                by_text: dict[int, list[tuple[int, int]]] = {}
-                starts = np.append(0, ends[:-1])
-                for place, text in zip(places.tolist(), np.searchsorted(ends, places, side="right").tolist()):
-                    entry = int(low[place])
-                    while entry < len(index.hashes) and index.hashes[entry] == own[place]:
-                        start = place - int(starts[text]) - int(index.place[entry])
-                        by_text.setdefault(text, []).append((int(index.template[entry]), start))
-                        entry += 1
-                for text, hits in by_text.items():
-                    doc_id = part.column(0)[text].as_py()
-                    rows += [(doc_id, *m) for m in scan_text(part.column(1)[text].as_py(), hits, index, least_coverage)]
+                texts = part.column(1).to_pylist()
+                for n, hits in find_candidates(texts, index).items():
+                    rows += [(part.column(0)[n].as_py(), *m) for m in scan_text(texts[n], hits, index)]
             kinds = [pa.int64(), pa.string(), pa.float64(), pa.int32(), pa.int32(), pa.int32(), pa.string()]
             columns = list(zip(*rows)) or [[]] * len(kinds)
             names = [c.split()[0] for c in MATCH_SCHEMA.split(", ")]

@@ -11,6 +11,7 @@ import pytest
 
 from sparkwright.llm import boundary_bpe, edit_fingerprints, language_id, license_scan, packing, ranged_ans
 from sparkwright.llm import suffix_repeats, token_ids
+from sparkwright.llm.license_templates import LICENSE_TEMPLATES
 from sparkwright.llm.vocabulary import vocabulary_text
 
 ODD_TEXTS = [
@@ -118,12 +119,25 @@ def test_fingerprints_follow_the_shared_text():
 def test_notices_are_found_with_small_changes():
     index = license_scan.index_templates({"short": "Released under the MIT License", "long": "one two three four five six seven"})
     words = "so one two 3 four five six seven on".split()
-    count, first, last = license_scan.align(index.words[1], words, 1, 2)
+    count, first, last = license_scan.align(index[1].words, words, 1, 2)
     assert (count, first, last) == (6, 1, 7)
     with pytest.raises(ValueError, match="three|3"):
         license_scan.index_templates({"tiny": "MIT"})
 
 
+def test_notices_with_missing_words_are_found():
+    """Whatever run of words is left out or replaced, as long as four fifths of the template remain."""
+    index = license_scan.index_templates(LICENSE_TEMPLATES)
+    for template in index:
+        for gone in {1, len(template.words) - template.needed}:
+            for at in range(len(template.words) - gone + 1):
+                for instead in ([], ["other"] * gone):
+                    left = template.words[:at] + instead + template.words[at + gone :]
+                    text = " ".join(["some", "text", *left, "more"])
+                    found = license_scan.scan_text(text, license_scan.find_candidates([text], index).get(0, []), index)
+                    assert max((m[1] for m in found), default=0) >= 1 - gone / len(template.words) - 1e-9, text
+
+
 def test_a_model_without_labels_knows_no_language():
     model = language_id.learn_languages(np.zeros((0, language_id.BUCKETS), np.float32), np.array([], dtype=str))
     assert model.families == {} and os.environ["TOKENIZER_DIR"]

@@ -34,8 +34,8 @@ def language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame
 
 
 def near_copy_removal(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near-copies, and one of equal rows."""
-    groups = near_copies.link_near_copies(docs)
+    """Keep one document of each group of near-copies, which share 80% of their five-word shingles, and one of equal rows."""
+    groups = near_copies.link_near_copies(docs, percent=80, shingle_words=5)
     others = groups.where(~F.col("kept")).select("doc_id").distinct()
     return docs.select(*COLUMNS).join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*COLUMNS)
 

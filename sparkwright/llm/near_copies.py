@@ -135,7 +135,7 @@ def link_near_copies(docs: DataFrame, percent: int = 85, shingle_words: int = SH
     Returns per row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` of its group) and
     ``kept`` (whether it is that document). Null texts and texts without words are linked with nothing.
     Rows that share an id count as one document: what either is linked with belongs to its group.
-    A pair at the very threshold shares a band with a probability above 0.9999996.
+    A pair at the very threshold shares a band with a probability above 0.9999996 at 85%, and 0.99997 at 80%.
     """
     keyed = key_and_text(docs)
     signed_docs = stored(signatures(keyed, shingle_words), "signatures")

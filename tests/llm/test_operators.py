@@ -169,6 +169,15 @@ def test_texts_in_no_known_language_go(spark):
     assert kept == {n for n, (_, lang) in enumerate(table) if lang}
 
 
+def test_a_copy_with_an_added_block_goes(spark):
+    draw = random.Random(3)
+    made_up = ["".join(draw.choices("abcdefghij", k=7)) for _ in range(900)]
+    texts = [" ".join(made_up[:400]), " ".join(made_up[:488]), " ".join(made_up[500:])]
+    docs = spark.createDataFrame([(n, t, "en", "made up", len(t)) for n, t in enumerate(texts)], corpus_pipeline.COLUMNS)
+    assert 0.80 < (400 - 4) / (488 - 4) < 0.85
+    assert {r.doc_id for r in corpus_pipeline.near_copy_removal(spark, docs, "").collect()} == {0, 2}
+
+
 def test_held_out_documents(spark, sf0001):
     """On prose the language is found and the model beats word frequencies."""
     languages = jobs.document_languages(spark, sf0001).join(jobs.documents(spark, sf0001).select("doc_id", "lang"), "doc_id")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkwright.functions.tags import split_pieces
+from sparkwright.functions.tags import split_pieces, trim_spaces
 from sparkwright.operators.ranking import (
     group_sum,
     nonempty,
@@ -261,3 +261,54 @@ SELECT country_lastfm, CAST(rank AS INTEGER) AS rank, tag, cnt FROM (
         GROUP BY country_lastfm, tag))
 WHERE rank <= 3
 """
+
+
+def tags_of_artists(artists_df: DataFrame) -> DataFrame:
+    """``mbid`` and ``tags``: the sorted distinct tags of an artist, over all of its rows."""
+    lists = artists_df.where(F.col(TAGS).isNotNull()).groupBy("mbid").agg(F.collect_set(TAGS).alias("_lists"))
+    pieces = F.transform(F.flatten(F.transform("_lists", lambda t: split_pieces(t))), trim_spaces)
+    return lists.select("mbid", F.array_sort(F.array_distinct(F.filter(pieces, lambda p: p != ""))).alias("tags"))
+
+
+def related_tags(artists_df: DataFrame, k: int = 5) -> DataFrame:
+    """For every tag, the k tags with the highest share of common artists: ``n_both / (n_a + n_b - n_both)``.
+
+    An artist's tags are paired within its own row and the pairs are counted on every executor before the
+    shuffle. So a tag that most artists carry costs one row for each of its partners, not one for each artist.
+    """
+    tagged = tags_of_artists(artists_df)
+    ordered = tagged.select("tags", F.posexplode("tags").alias("_at", "a"))
+    # Each pair once, and every tag with itself, which counts its artists.
+    pairs = ordered.select("a", F.explode(F.slice("tags", F.col("_at") + 1, F.size("tags"))).alias("b"))
+    counts = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_both"))
+    own = counts.where("a = b").select(F.col("a").alias("_tag"), F.col("n_both").alias("_n"))
+    both_ways = counts.where("a <> b").select("n_both", F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("_p"))
+    sized = (
+        both_ways.select(F.col("_p.a").alias("tag"), F.col("_p.b").alias("related_tag"), "n_both")
+        .join(own.select(F.col("_tag").alias("tag"), F.col("_n").alias("_n_tag")), "tag")
+        .join(own.select(F.col("_tag").alias("related_tag"), F.col("_n").alias("_n_related")), "related_tag")
+    )
+    similar = sized.withColumn("similarity", F.col("n_both") / (F.col("_n_tag") + F.col("_n_related") - F.col("n_both")))
+    order = Window.partitionBy("tag").orderBy(F.desc("similarity"), F.desc("n_both"), "related_tag")
+    ranked = similar.withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k).select("tag", "rank", "related_tag", "n_both", "similarity")
+
+
+def related_lastfm_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every tag, the five tags most often carried by the same artists."""
+    return related_tags(artists(spark, tables_dir))
+
+
+RELATED_LASTFM_TAGS_SQL = """
+WITH t AS (SELECT DISTINCT mbid, tag
+           FROM (SELECT mbid, trim(unnest(string_split(tags_lastfm, ';')), ' ') AS tag FROM artists)
+           WHERE tag <> ''),
+n AS (SELECT tag, count(*) AS n FROM t GROUP BY tag),
+p AS (SELECT a.tag, b.tag AS related_tag, count(*) AS n_both
+      FROM t a JOIN t b ON a.mbid = b.mbid AND a.tag <> b.tag GROUP BY a.tag, b.tag)
+SELECT p.tag, CAST(row_number() OVER (PARTITION BY p.tag ORDER BY n_both / (x.n + y.n - n_both) DESC, n_both DESC,
+                                      related_tag) AS INTEGER) AS rank,
+       related_tag, n_both, n_both / (x.n + y.n - n_both) AS similarity
+FROM p JOIN n x ON p.tag = x.tag JOIN n y ON related_tag = y.tag
+QUALIFY rank <= 5
+"""

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwright.operators.classification import fit_per_label, long_scores, score_columns
@@ -285,6 +285,47 @@ def comment_document_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("id", vector_to_array("features", "float64").alias("features"))
 
 
+def indicator_words(train: DataFrame, k: int = 20, min_comments: int = 5) -> DataFrame:
+    """Per label, the k words most typical of it: ``(label, rank, word, n_with, n_without)``.
+
+    ``n_with`` and ``n_without`` count the comments that hold the word, with the label 1 and 0. Words are ranked
+    by ``(n_with + 1) / (n_without + 1)`` among those with the label somewhere and in ``min_comments`` comments.
+    All labels are counted in one pass, and each word is one row before the shuffle.
+    """
+    labelled = PipelineModel(stages=token_stages()).transform(cast_labels(train))
+    words = labelled.select(*LABELS, F.explode(F.array_distinct("filtered")).alias("word"))
+    counts = words.groupBy("word").agg(
+        *[F.count_if(F.col(label) == value).alias(f"{label}_{value}") for label in LABELS for value in (0, 1)]
+    )
+    per_label = F.array(*[
+        F.struct(F.lit(label).alias("label"), F.col(f"{label}_1").alias("n_with"), F.col(f"{label}_0").alias("n_without"))
+        for label in LABELS
+    ])
+    candidates = counts.select("word", F.inline(per_label)).where(
+        (F.col("n_with") >= 1) & (F.col("n_with") + F.col("n_without") >= min_comments)
+    )
+    odds = (F.col("n_with") + 1) / (F.col("n_without") + 1)
+    order = Window.partitionBy("label").orderBy(odds.desc(), F.desc("n_with"), "word")
+    ranked = candidates.withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k).select("label", "rank", "word", "n_with", "n_without")
+
+
+def label_indicator_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty words that point most strongly to each label."""
+    return indicator_words(comments(spark, tables_dir).train)
+
+
+LABEL_INDICATOR_WORDS_SQL = (
+    "WITH w AS (SELECT id, unnest(list_distinct(filtered)) AS word FROM (" + COMMENT_FILTERED_TOKENS_SQL + ")), "
+    "l AS (UNPIVOT (" + CAST_COMMENT_LABELS_SQL + ") ON " + ", ".join(LABELS) + " INTO NAME label VALUE v), "
+    "n AS (SELECT label, word, count(*) FILTER (v = 1) AS n_with, count(*) FILTER (v = 0) AS n_without "
+    "FROM w JOIN l ON w.id = l.id GROUP BY label, word) "
+    "SELECT label, CAST(row_number() OVER (PARTITION BY label ORDER BY (n_with + 1) / (n_without + 1) DESC, "
+    "n_with DESC, word) AS INTEGER) AS rank, word, n_with, n_without "
+    "FROM n WHERE n_with >= 1 AND n_with + n_without >= 5 QUALIFY rank <= 20"
+)
+
+
 # --- classifiers --------------------------------------------------------------------------------
 
 

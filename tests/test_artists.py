@@ -24,6 +24,7 @@ CASES = [
     (A.top_artists_of_top_tags, A.TOP_ARTISTS_OF_TOP_TAGS_SQL),
     (A.top_countries_by_listeners, A.TOP_COUNTRIES_BY_LISTENERS_SQL),
     (A.top_tags_per_country, A.TOP_TAGS_PER_COUNTRY_SQL),
+    (A.related_lastfm_tags, A.RELATED_LASTFM_TAGS_SQL),
 ]
 
 
@@ -62,3 +63,13 @@ def test_top_artists_dedupes_pairs(spark, scratch_dir):
     )
     out = [r.artist for r in A.top_artists_of_top_tags(spark, scratch_dir, n_tags=2).collect()]
     assert out == ["A", "B", "B"]
+
+
+def test_related_tags_with_one_very_common_tag(spark):
+    # Tags made up for the test: every artist has "all", and each has one of ten others.
+    rows = [(str(n), f"all; t{n % 10} ;all;") for n in range(2000)] + [("0", "all;extra"), ("0", "all;extra"), ("x", None), ("y", "alone")]
+    got = A.related_tags(spark.createDataFrame(rows, "mbid string, tags_lastfm string").repartition(5), k=2)
+    found = {(r.tag, r.rank): (r.related_tag, r.n_both, r.similarity) for r in got.collect()}
+    assert found["all", 1] == ("t0", 200, 0.1) and found["all", 2] == ("t1", 200, 0.1)
+    assert found["extra", 1] == ("t0", 1, 1 / 200) and found["extra", 2] == ("all", 1, 1 / 2000)
+    assert found["t9", 1] == ("all", 200, 0.1) and ("t9", 2) not in found and ("alone", 1) not in found

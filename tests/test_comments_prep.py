@@ -23,6 +23,7 @@ CASES = [
     (C.comment_idf_weights, C.COMMENT_IDF_WEIGHTS_SQL),
     (C.comment_tfidf_vectors, C.COMMENT_TFIDF_VECTORS_SQL),
     (C.tfidf_features_train_to_test, C.TFIDF_FEATURES_TRAIN_TO_TEST_SQL),
+    (C.label_indicator_words, C.LABEL_INDICATOR_WORDS_SQL),
 ]
 
 

@@ -18,21 +18,19 @@ from pyspark.ml.feature import (
     RegexTokenizer,
     SQLTransformer,
     StopWordsRemover,
-    Word2Vec,
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkwright.operators.word_vectors import WordVectors
+
 # The fixed stop-word list of the comment features; it replaces any general English list.
 STOP_WORDS = ["http", "https", "amp", "rt", "t", "c", "the"]
 
 # Word2Vec seed, fixed so reruns learn the same vectors.
 WORD2VEC_SEED = 42
 
-# Longest sentence given to Word2Vec in one piece: far above any comment's token count.
-MAX_SENTENCE_TOKENS = 1 << 24
-
 TEXT_COL = "comment_text"
 
 
@@ -67,7 +65,6 @@ def word2vec_pipeline(
     vector_size: int = 200,
     min_count: int = 5,
     window: int = 5,
-    num_partitions: int | None = None,
     seed: int = WORD2VEC_SEED,
     text_col: str = TEXT_COL,
 ) -> Pipeline:
@@ -75,33 +72,14 @@ def word2vec_pipeline(
     known words' vectors divided by the count of all tokens (zeros for no tokens).
 
     The learned word table is held by the driver and broadcast when documents are scored; its size
-    is vocabulary x ``vector_size``, and ``min_count`` bounds the vocabulary. Without
-    ``num_partitions``, ``fit_features`` sizes training partitions by the token count.
+    is vocabulary x ``vector_size``, and ``min_count`` bounds the vocabulary. Fits on the same texts give
+    the same vectors, however the rows are stored.
     """
-    w2v = Word2Vec(
-        inputCol="filtered",
-        outputCol="features",
-        vectorSize=vector_size,
-        minCount=min_count,
-        windowSize=window,
-        maxIter=1,
-        stepSize=0.025,
-        seed=seed,
-        # Each comment is one sentence however long, so context windows never stop at a cut.
-        maxSentenceLength=MAX_SENTENCE_TOKENS,
+    vectors = WordVectors(
+        inputCol="filtered", outputCol="features", vectorSize=vector_size, minCount=min_count, windowSize=window,
+        stepSize=0.025, seed=seed,
     )
-    if num_partitions is not None:
-        w2v.setNumPartitions(num_partitions)
-    return Pipeline(stages=token_stages(text_col) + [w2v])
-
-
-def word2vec_partitions(n_tokens: int, tokens_per_partition: int = 250_000) -> int:
-    """Training partitions for word vectors: one per ``tokens_per_partition`` tokens (at least 1).
-
-    One partition trains exactly like a single machine; more partitions train in parallel and
-    average their updates, which is needed once the corpus no longer fits one task.
-    """
-    return max(1, -(-n_tokens // tokens_per_partition))
+    return Pipeline(stages=token_stages(text_col) + [vectors])
 
 
 def spread(df: DataFrame, min_partitions: int) -> DataFrame:
@@ -115,36 +93,7 @@ def spread(df: DataFrame, min_partitions: int) -> DataFrame:
     return df
 
 
-# Largest learned word table (vocabulary x vector size x 4 bytes) a fit may build on the driver.
-MAX_WORD_TABLE_BYTES = 2 << 30
-
-
-def check_word_table_size(tokens: DataFrame, w2v: Word2Vec, max_bytes: int = MAX_WORD_TABLE_BYTES) -> int:
-    """Count the words seen at least ``minCount`` times and check the table they would need.
-
-    Spark keeps the learned table on the driver and broadcasts it for scoring, so its size is
-    checked before training: one distributed count of the vocabulary. Raises with the numbers when
-    the table would exceed ``max_bytes``; a larger ``minCount`` shrinks it. Returns the vocabulary size.
-    """
-    vocabulary = (
-        tokens.select(F.explode(w2v.getInputCol()).alias("_w"))
-        .groupBy("_w")
-        .count()
-        .where(F.col("count") >= w2v.getMinCount())
-        .count()
-    )
-    needed = vocabulary * w2v.getVectorSize() * 4
-    if needed > max_bytes:
-        raise MemoryError(
-            f"word table of {vocabulary} words x {w2v.getVectorSize()} would need {needed} bytes on the "
-            f"driver (limit {max_bytes}); raise minCount or the limit"
-        )
-    return vocabulary
-
-
-def fit_features(
-    pipeline: Pipeline, train: DataFrame, max_word_table_bytes: int = MAX_WORD_TABLE_BYTES
-) -> tuple[PipelineModel, DataFrame, DataFrame]:
+def fit_features(pipeline: Pipeline, train: DataFrame) -> tuple[PipelineModel, DataFrame, DataFrame]:
     """Fit a feature pipeline; return it, the training features and the persisted tokens.
 
     The stages before the last estimator are plain transformers; their output is persisted, the
@@ -154,13 +103,7 @@ def fit_features(
     stages = pipeline.getStages()
     head = PipelineModel(stages=stages[:-1])
     prepared = head.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
-    last = stages[-1]
-    if isinstance(last, Word2Vec):
-        check_word_table_size(prepared, last, max_word_table_bytes)
-        if not last.isSet(last.numPartitions):
-            tokens = prepared.agg(F.sum(F.size(last.getInputCol()))).first()[0] or 0
-            last = last.copy({last.numPartitions: word2vec_partitions(int(tokens))})
-    fitted = last.fit(prepared)
+    fitted = stages[-1].fit(prepared)
     features = fitted.transform(prepared)
     return PipelineModel(stages=[*stages[:-1], fitted]), features, prepared
 

@@ -72,7 +72,7 @@ def test_idf_minimum_document_frequency(spark):
 def test_document_vector_divides_by_all_tokens(spark):
     rows = [(str(i), "known " * 3) for i in range(5)] + [("q", "known unknownword")]
     df = spark.createDataFrame(rows, "id string, comment_text string")
-    model, _, tokens = fit_features(word2vec_pipeline(vector_size=4, min_count=5, num_partitions=1), df)
+    model, _, tokens = fit_features(word2vec_pipeline(vector_size=4, min_count=5), df)
     tokens.unpersist()
     vectors = {r.word: r.vector.toArray() for r in model.stages[-1].getVectors().collect()}
     assert set(vectors) == {"known"}
@@ -137,6 +137,32 @@ def test_word_vectors_repeat_with_the_fixed_seed(spark, sf0001):
     assert runs[0] and runs[0] == runs[1]
 
 
+def test_word_vectors_do_not_depend_on_how_rows_are_stored(spark, sf0001, scratch_dir):
+    from sparkwright.operators.word_vectors import WordVectors, WordVectorsModel
+    from sparkwright.plans.comments import comment_filtered_tokens
+
+    texts = comment_filtered_tokens(spark, sf0001).select(F.col("filtered").alias("tokens"))
+    # A third of all rows are copies of one text, made up for the test.
+    texts = texts.union(spark.range(50).select(F.array(F.lit("same"), F.lit("old"), F.lit("text")))).cache()
+    learner = WordVectors(vectorSize=8, minCount=2, tokensPerShard=200)
+    models = [learner.fit(texts.repartition(n).orderBy(F.rand(n))) for n in (1, 3, 7)]
+    assert len(models[0].words) > 100
+    assert all(m.words == models[0].words and (m.vectors == models[0].vectors).all() for m in models)
+    models[0].save(f"{scratch_dir}/vectors")
+    again = WordVectorsModel.load(f"{scratch_dir}/vectors").transform(texts).collect()
+    assert again == models[0].transform(texts).collect()
+
+
+def test_words_in_like_places_get_like_vectors(spark):
+    from sparkwright.operators.word_vectors import WordVectors
+
+    # Sentences made up for the test: two words of one kind never meet, but have the same neighbours.
+    rows = [([w, f"{kind}1", f"{kind}2"],) for kind, words in (("a", "xy"), ("b", "uv")) for w in words for _ in range(800)]
+    model = WordVectors(vectorSize=10, windowSize=2, stepSize=0.2).fit(spark.createDataFrame(rows, "tokens array<string>"))
+    vector = {w: v / (v @ v) ** 0.5 for w, v in zip(model.words, model.vectors)}
+    assert min(vector["x"] @ vector["y"], vector["u"] @ vector["v"]) > max(vector["x"] @ vector["u"], vector["y"] @ vector["v"]) + 0.5
+
+
 def test_binned_auc_within_bound(spark):
     import math
     import random
@@ -153,7 +179,7 @@ def test_binned_auc_within_bound(spark):
 
 
 def test_word_table_size_is_checked(spark):
-    from sparkwright.operators.text import check_word_table_size
+    from sparkwright.operators.word_vectors import check_word_table_size
 
     df = spark.createDataFrame([(["a", "b", "a", "c"],), (["a", "b"],)], "filtered array<string>")
     w2v = word2vec_pipeline(vector_size=10, min_count=2).getStages()[-1]

@@ -342,21 +342,21 @@ class ClassifierRun:
         self.scored.unpersist()
 
 
-def run_classifiers(
-    spark: SparkSession,
-    data: Comments,
+def fit_classifiers(
+    train: DataFrame,
     featurizer_name: str = "tfidf_1000",
     labels: tuple[str, ...] = LABELS,
     parallelism: int = 6,
     model_dir: str | None = None,
-) -> ClassifierRun:
-    """Fit the featurizer on training comments, one classifier per label, and score held-out rows.
+    max_iter: int = 20,
+    tol: float = 1e-6,
+) -> tuple[PipelineModel, PipelineModel]:
+    """Fit the featurizer on training comments and one classifier per label on its features.
 
-    With ``model_dir`` (which must not exist), the fitted featurizer and all per-label classifiers
-    are saved there together as one ``PipelineModel``, which scores raw comments in one ``transform``.
+    With ``model_dir`` (which must not exist), both are saved there together as one ``PipelineModel``,
+    which scores raw comments in one ``transform``.
     """
-    cores = spark.sparkContext.defaultParallelism
-    train = spread(cast_labels(data.train), cores)
+    train = spread(cast_labels(train), train.sparkSession.sparkContext.defaultParallelism)
     features, fitted_rows, tokens = fit_features(featurizer(featurizer_name), train)
     # Partitions follow the data, up to those of the scan, which has one for each core or more.
     parts = min(tokens.rdd.getNumPartitions(), max(2, -(-tokens.count() // ROWS_WORTH_A_PARTITION)))
@@ -364,14 +364,27 @@ def run_classifiers(
     try:
         train_features.count()
         tokens.unpersist()
-        classifiers = fit_per_label(train_features, labels, parallelism=parallelism)
+        classifiers = fit_per_label(train_features, labels, max_iter=max_iter, tol=tol, parallelism=parallelism)
     finally:
         train_features.unpersist()
         tokens.unpersist()
     if model_dir is not None:
         PipelineModel(stages=[features, classifiers]).write().save(model_dir)
+    return features, classifiers
+
+
+def run_classifiers(
+    spark: SparkSession,
+    data: Comments,
+    featurizer_name: str = "tfidf_1000",
+    labels: tuple[str, ...] = LABELS,
+    parallelism: int = 6,
+    model_dir: str | None = None,
+) -> ClassifierRun:
+    """Fit featurizer and classifiers (see ``fit_classifiers``) and score the held-out rows."""
+    features, classifiers = fit_classifiers(data.train, featurizer_name, labels, parallelism, model_dir)
     # Spread the test scan itself: asking a joined plan for its partitions would run its shuffles.
-    held_out = scored_rows(spread(data.test, cores), data.labels)
+    held_out = scored_rows(spread(data.test, spark.sparkContext.defaultParallelism), data.labels)
     scored = classifiers.transform(features.transform(held_out)).persist(StorageLevel.MEMORY_AND_DISK)
     return ClassifierRun(features, classifiers, scored, long_scores(scored, labels))
 

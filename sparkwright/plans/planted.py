@@ -117,11 +117,15 @@ def linear_gd_estimator_fit(spark: SparkSession, tables_dir: str, max_iter: int
     return _coefficients(spark, model)
 
 
+def fit_logistic(points_df: DataFrame, label: str, max_iter: int = 1000, step: float = 0.75) -> DataFrame:
+    """Weights (bias last) of the logistic estimator on points ``x1``, ``x2``, ``x3`` with fractional labels."""
+    model = LogisticGDRegression(labelCol=label, maxIter=max_iter, stepSize=step).fit(assembler().transform(points_df))
+    return _coefficients(points_df.sparkSession, model)
+
+
 def logistic_gd_estimator_fit(spark: SparkSession, tables_dir: str, max_iter: int = 1000, step: float = 0.75) -> DataFrame:
     """Weights (bias last) of the logistic estimator on the fractional ``p_logistic`` labels."""
-    data = assembler().transform(points(spark, tables_dir))
-    model = LogisticGDRegression(labelCol="p_logistic", maxIter=max_iter, stepSize=step).fit(data)
-    return _coefficients(spark, model)
+    return fit_logistic(points(spark, tables_dir), "p_logistic", max_iter, step)
 
 
 def _roundtrip(spark: SparkSession, tables_dir: str, estimator, folder: str) -> tuple[DataFrame, DataFrame]:

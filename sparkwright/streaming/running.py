@@ -1,14 +1,20 @@
-"""Running price moments and running tag counts as Structured Streaming queries."""
+"""Running price moments, running tag counts and comment scores as Structured Streaming queries."""
 
 from __future__ import annotations
 
+from functools import partial
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sparkwright.operators.classification import long_scores
+from sparkwright.operators.prepare import LABELS
 from sparkwright.operators.ranking import nonempty, tag_rows
+from sparkwright.plans.comments import fit_classifiers
 from sparkwright.plans.listings import parsed_prices
-from sparkwright.sources.tables import table_path
+from sparkwright.sources.tables import read_table, table_path
 from sparkwright.workspace import fresh_folder
 
 
@@ -100,12 +106,38 @@ def current_tag_counts(spark: SparkSession, output: str) -> DataFrame:
 def _stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
     """Folder and file pattern that stream one table, stored as one file or as a folder of files."""
     path = table_path(tables_dir, name)
-    first = spark.read.parquet(path).select("_metadata.file_path").first()
+    # Lists the files without reading them, so a table without rows has one too.
+    first = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path").first()
     if first and first[0].endswith(f"/{name}.parquet"):
         return tables_dir, f"{name}.parquet"
     return path, "*.parquet"
 
 
+def start_comment_scoring(
+    spark: SparkSession,
+    folder: str,
+    checkpoint: str,
+    output: str,
+    model_dir: str,
+    glob: str = "*.parquet",
+    schema=None,
+    max_files_per_trigger: int | None = None,
+    once: bool = True,
+) -> StreamingQuery:
+    """Score comments arriving in ``folder`` with the classifiers saved under ``model_dir``.
+
+    Appends ``(id, label, raw_score, probability, prediction)`` rows to ``output``. Spark's file sink lists
+    the files of finished batches in a log, so after a restart with the same checkpoint no comment is lost or
+    read twice from ``output``.
+    """
+    schema = schema or spark.read.parquet(folder).schema
+    arriving = _source(spark, folder, glob, schema, max_files_per_trigger).select("id", "comment_text")
+    scored = long_scores(PipelineModel.load(model_dir).transform(arriving), LABELS, labelled=False)
+    writer = scored.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
+    return writer.start(output)
+
+
 def _run_on_table(spark: SparkSession, tables_dir: str, name: str, start, current) -> DataFrame:
     schema = spark.read.parquet(table_path(tables_dir, name)).schema
     folder, glob = _stream_source(spark, tables_dir, name)
@@ -125,3 +157,11 @@ def listing_price_moments_stream(spark: SparkSession, tables_dir: str) -> DataFr
 def lastfm_tag_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running tag occurrence counts with the artists table read as a stream."""
     return _run_on_table(spark, tables_dir, "artists", start_tag_counts, current_tag_counts)
+
+
+def comment_scoring_stream(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Train and save the six-label classifier, then score the test comments as a stream with the saved model."""
+    model_dir = model_dir or fresh_folder(spark, "comment-model")
+    fit_classifiers(read_table(spark, tables_dir, "comments_train"), model_dir=model_dir)
+    start = partial(start_comment_scoring, model_dir=model_dir)
+    return _run_on_table(spark, tables_dir, "comments_test", start, lambda spark, output: spark.read.parquet(output))

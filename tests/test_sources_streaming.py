@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkwright.plans import artists as A
+from sparkwright.plans import comments as C
 from sparkwright.plans import listings as L
 from sparkwright.sources.csv import (
     csv_column_scan,
@@ -139,6 +140,37 @@ def test_stream_query_reads_a_table_stored_as_a_folder(spark, sf001, scratch_dir
     assert got.n == whole.n and got.variance == pytest.approx(whole.variance)
 
 
+@pytest.mark.parametrize("as_file", [True, False])
+def test_stream_queries_on_empty_tables(spark, sf0001, scratch_dir, as_file):
+    for name, table in (("listings", L.listings(spark, sf0001)), ("artists", A.artists(spark, sf0001))):
+        folder = f"{scratch_dir}/{name}" if as_file else f"{scratch_dir}/{name}.parquet"
+        table.limit(0).coalesce(1).write.parquet(folder)
+        if as_file:
+            [part] = [f for f in os.listdir(folder) if f.endswith(".parquet")]
+            shutil.copy(f"{folder}/{part}", f"{scratch_dir}/{name}.parquet")
+    assert rows_of(running.listing_price_moments_stream(spark, scratch_dir)) == [(0, None, None)]
+    assert running.lastfm_tag_counts_stream(spark, scratch_dir).count() == 0
+
+
+def test_comment_stream_restart_scores_every_comment_once(spark, sf0001, scratch_dir):
+    data = C.comments(spark, sf0001)
+    parts = [f"{scratch_dir}/c{i}" for i in range(4)]
+    for i, p in enumerate(parts):
+        data.test.where(F.abs(F.hash("id")) % 4 == i).coalesce(1).write.parquet(p)
+    expected = {(r.id, r.label): r.raw_score for r in C.multilabel_comment_scores(spark, sf0001, f"{scratch_dir}/model").collect()}
+    start = partial(
+        running.start_comment_scoring, spark, f"{scratch_dir}/src", f"{scratch_dir}/ck", f"{scratch_dir}/out",
+        f"{scratch_dir}/model", schema=data.test.schema, max_files_per_trigger=1,
+    )
+    for arriving in (parts[:1], parts[1:], []):
+        _arrive(arriving, f"{scratch_dir}/src")
+        start().awaitTermination()
+    rows = spark.read.parquet(f"{scratch_dir}/out").collect()
+    assert len(rows) == len({(r.id, r.label) for r in rows}) == 6 * data.test.count()
+    found = {(r.id, r.label): r.raw_score for r in rows}
+    assert {k: found[k] for k in expected} == pytest.approx(expected)
+
+
 def test_a_failed_load_leaves_the_table_as_it_was(spark, scratch_dir):
     good, bad = os.path.join(scratch_dir, "good.csv"), os.path.join(scratch_dir, "missing.csv")
     with open(good, "w") as f:

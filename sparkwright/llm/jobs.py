@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwright.llm import boundary_bpe, edit_fingerprints, language_id, license_scan, maxent_lm, near_copies
+from sparkwright.llm import boundary_bpe, collocations, edit_fingerprints, filter_audit, hilbert_shards
+from sparkwright.llm import language_id, license_scan, maxent_lm, near_copies
 from sparkwright.llm import packing, quality_rules, ranged_ans, repeat_removal, token_ids
 from sparkwright.llm.vocabulary import vocabulary_text
 from sparkwright.sources.tables import read_table
@@ -78,3 +79,21 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     tokens = token_ids.token_table(ranged_ans.in_order(documents(spark, tables_dir)), vocabulary_text(TOKENIZER))
     ranged_ans.write_token_files(tokens, path)
     return ranged_ans.read_token_digests(spark, path)
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.mine_collocations(documents(spark, tables_dir))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every document in 24 shards that lie along a curve through language, source and length."""
+    found = hilbert_shards.assign_shards(documents(spark, tables_dir), 24)
+    grown = F.lit(None).cast("int").alias("grown_shard")
+    return found.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", grown, "place")
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five document filters remove from each source, in every order of the filters."""
+    judged = filter_audit.judge_documents(documents(spark, tables_dir))
+    return filter_audit.audit_filters(judged, read_table(spark, tables_dir, "labels"))

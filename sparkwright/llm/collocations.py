@@ -24,7 +24,7 @@ from sparkwright.llm.storage import stored
 from sparkwright.llm.words import mixed
 
 #: Bytes of text that are handled together. A longer text is a block of its own.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 #: Frequent fingerprints are marked in a bitmap of this many bits, whatever their number. A mark that stands for
 #: several fingerprints only lets rare phrases through, which the exact counts then remove.
 FILTER_BITS = 26

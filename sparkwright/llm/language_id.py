@@ -138,10 +138,11 @@ def fit_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGU
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = features(batch.column(2).to_pylist()) if batch.num_rows else []
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:2], pa.array([row.tobytes() for row in x], pa.binary())], ["lang", "place", "features"]
-            )
+            # A few rows at a time, as each is a dense row of all buckets.
+            for at in range(0, batch.num_rows, 100):
+                part = batch.slice(at, 100)
+                x = pa.array([row.tobytes() for row in features(part.column(2).to_pylist())], pa.binary())
+                yield pa.RecordBatch.from_arrays([*part.columns[:2], x], ["lang", "place", "features"])
 
     texts = labelled.where(drawn).groupBy("lang", "place").agg(F.lower(F.min("text")).alias("text"))
     rows = sorted(texts.mapInArrow(measure, "lang string, place long, features binary").collect(), key=lambda r: r[:2])

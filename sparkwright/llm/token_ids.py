@@ -76,6 +76,10 @@ class TokenIds:
     def _stretch(self, stretch: str) -> bytes:
         return b"".join(map(self._cached_piece, PIECES.findall(stretch)))
 
+    def forget(self) -> None:
+        """Empty the caches."""
+        self.stretches, self.pieces = {}, {}
+
     def encode(self, text: str) -> bytes:
         """The ids of a whole text, packed."""
         if not COMMON.fullmatch(text):
@@ -101,7 +105,7 @@ class TokenIds:
 
 @lru_cache(maxsize=1)
 def shared_token_ids(vocabulary: str) -> TokenIds:
-    """One encoder per Python worker, so that its caches outlive a task."""
+    """One encoder per Python worker, as a vocabulary takes long to load."""
     return TokenIds(vocabulary)
 
 
@@ -120,5 +124,7 @@ def token_table(docs: DataFrame, vocabulary: str, end_id: int = 0) -> DataFrame:
                 part = batch.slice(at, 1000)
                 ids = [encoder.encode(t or "") + end for t in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+        # Workers outlive their tasks. What they remember would take memory from whatever runs next.
+        encoder.forget()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary")

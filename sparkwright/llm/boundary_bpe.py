@@ -24,7 +24,8 @@ SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 STABLE_EDGE = re.compile(r"(?<=\S)(?=[ \t\n])")
-LEAF_CHARS = 1 << 13
+#: Longer texts are halved. Most documents are, down to leaves of this many characters.
+LEAF_CHARS = 1 << 9
 FIRST_WINDOW = 32
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -125,6 +126,22 @@ def test_notices_are_found_with_small_changes():
         license_scan.index_templates({"tiny": "MIT"})
 
 
+def test_a_long_licence_with_scattered_changes_is_found_quickly(tmp_path):
+    """A licence of 1,600 words, made up for the test, of which every sixth is missing or replaced."""
+    draw = random.Random(8)
+    names = ["".join(draw.choices("abcdefgh", k=draw.randint(2, 8))) for _ in range(300)]
+    licence, prose = draw.choices(names, k=1600), draw.choices(names, k=3000)
+    (tmp_path / "long.txt").write_text(" ".join(licence))
+    index = license_scan.index_templates(license_scan.read_templates(str(tmp_path)))
+    changed = [w if n % 6 else draw.choice(["", "new"]) for n, w in enumerate(licence)]
+    text = " ".join([*prose[:1000], "START", *changed[1:], "END", *prose[1000:]])
+    began = time.process_time()
+    [(name, coverage, _, start, end, _)] = license_scan.scan_text(text, license_scan.find_candidates([text], index)[0], index)
+    assert time.process_time() - began < 1
+    assert name == "long" and 0.83 < coverage < 0.86
+    assert abs(start - text.index("START") - 6) < 60 and abs(end - text.index("END")) < 60
+
+
 def test_notices_with_missing_words_are_found():
     """Whatever run of words is left out or replaced, as long as four fifths of the template remain."""
     index = license_scan.index_templates(LICENSE_TEMPLATES)

@@ -84,15 +84,18 @@ def best_fit_runs(counts: dict[int, int], capacity: int) -> np.ndarray:
     return np.array(runs, dtype=np.int64).reshape(-1, 3)
 
 
-def pack_best_fit(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def pack_best_fit(
+    docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id: int = 0, forget: bool = False
+) -> DataFrame:
     """Pack every document into as few sequences of at most ``capacity`` tokens as best-fit can.
 
     Returns a row per piece: ``doc_id``, ``piece``, ``start`` (the document's ids before it),
     ``length``, ``ids_crc32``, ``sequence_id`` and ``offset`` (its place there). Null and empty texts
     are one end id. Repeated rows are packed once each. An empty table gives no rows.
+    ``forget`` empties the workers' token caches after each task, for when other stages need the memory.
     """
     # Range partitioning reads its input twice, to sample it first. The texts are encoded once.
-    pieces = stored(cut_pieces(token_table(docs, vocabulary, end_id), capacity), "pieces")
+    pieces = stored(cut_pieces(token_table(docs, vocabulary, end_id, forget), capacity), "pieces")
     # The last key spreads equal rows, which a range could not part otherwise.
     order = [F.col("length").desc(), "doc_id", "piece", "_row"]
     ranked = with_positions(pieces.withColumn("_row", F.monotonically_increasing_id()), order, "_rank")

@@ -105,14 +105,15 @@ class TokenIds:
 
 @lru_cache(maxsize=1)
 def shared_token_ids(vocabulary: str) -> TokenIds:
-    """One encoder per Python worker, as a vocabulary takes long to load."""
+    """One encoder per Python worker, so that its caches outlive a task."""
     return TokenIds(vocabulary)
 
 
-def token_table(docs: DataFrame, vocabulary: str, end_id: int = 0) -> DataFrame:
+def token_table(docs: DataFrame, vocabulary: str, end_id: int = 0, forget: bool = False) -> DataFrame:
     """``doc_id`` and ``ids``: each text's ids and then ``end_id``, as packed unsigned 16-bit numbers.
 
-    A null text counts as empty, so it has the end id only.
+    A null text counts as empty, so it has the end id only. Workers outlive their tasks, and what they remember makes
+    the next task faster. With ``forget`` they empty their caches instead, which leaves the memory to other stages.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     end = array("H", [end_id]).tobytes()
@@ -124,7 +125,7 @@ def token_table(docs: DataFrame, vocabulary: str, end_id: int = 0) -> DataFrame:
                 part = batch.slice(at, 1000)
                 ids = [encoder.encode(t or "") + end for t in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
-        # Workers outlive their tasks. What they remember would take memory from whatever runs next.
-        encoder.forget()
+        if forget:
+            encoder.forget()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary")

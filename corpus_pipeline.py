@@ -51,7 +51,7 @@ def repeat_cleaning(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Give every document its place in sequences of 2,048 tokens."""
-    return packing.pack_best_fit(docs, vocabulary_text(TOKENIZER))
+    return packing.pack_best_fit(docs, vocabulary_text(TOKENIZER), forget=True)
 
 
 STAGES = [

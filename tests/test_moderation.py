@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from sparkwright.operators.prepare import LABELS

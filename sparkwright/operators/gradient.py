@@ -9,9 +9,9 @@ fixed step and a fixed number of steps, no feature scaling and no penalty:
 
 The linear gradient is ``G w~ - c`` with ``G = mean(x~ x~')`` and ``c = mean(x~ y)``. One distributed
 aggregation gives ``G`` and ``c``, after which every step is a (d+1)x(d+1) product on the driver: the
-same iterates as one pass per step, for the price of one pass. The logistic model takes one distributed
-aggregation per step over the input cached as per-partition NumPy blocks, each step sending d+1 numbers
-per partition to the driver.
+same iterates as one pass per step, for the price of one pass. The logistic model takes distributed
+aggregations over the input cached as NumPy blocks. With few features, one aggregation gives the gradient
+and its derivatives, which serve all steps nearby: as far as every row's ``s(x~ . w~)`` is right to 1e-12.
 
 Models score with column expressions (no Python UDF), persist as parameters plus one Parquet row of
 weights, and can be registered as SQL functions.
@@ -20,9 +20,12 @@ weights, and can be registered as SQL functions.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import combinations_with_replacement
+from math import comb, factorial, prod
 
 import numpy as np
 import pyarrow as pa
+from numpy.polynomial import Polynomial
 from pyspark import StorageLevel, keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import vector_to_array
@@ -125,14 +128,84 @@ def _gram(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return sums[:-1, :-1] / n, sums[:-1, -1] / n
 
 
+def _products(x: np.ndarray, top: int) -> np.ndarray:
+    """All products of up to ``top`` rows of ``x``: first 1, then by number of factors (see ``_factors``)."""
+    out = np.empty((comb(len(x) + top, top), x.shape[1]))
+    out[0] = 1
+    before, end = 0, 1
+    for factors in range(top):
+        start = end
+        for i, row in enumerate(x):
+            # Products of as many factors among the first i + 1 rows.
+            size = comb(factors + i, i)
+            np.multiply(out[before : before + size], row, out=out[end : end + size])
+            end += size
+        before = start
+    return out
+
+
+def _factors(d: int, top: int) -> list[tuple[int, ...]]:
+    """The rows multiplied in each product of ``_products``."""
+    return [c for n in range(top + 1) for c in sorted(combinations_with_replacement(range(d), n), key=lambda c: c[::-1])]
+
+
+class _Series:
+    """The Taylor series of the logistic gradient in the weights, up to ``degree``.
+
+    Derivatives of ``s`` are polynomials in ``t = s - 1/2``, since ``t' = 1/4 - t^2``. So sums of products of
+    features with powers of ``t`` give all terms.
+    """
+
+    ERROR = 1e-12
+
+    def __init__(self, d: int, degree: int):
+        self.d, self.degree = d, degree
+        # The remainder for a row whose x~ . w~ moves by m is at most 2.5 / pi^(degree + 2) * m^(degree + 1).
+        self.reach = (self.ERROR * np.pi ** (degree + 2) / 2.5) ** (1 / (degree + 1))
+        derivative, self.derivatives = Polynomial([0.5, 1]), np.zeros((degree + 2, degree + 1))
+        for k in range(degree + 1):
+            self.derivatives[: len(derivative.coef), k] = derivative.coef
+            derivative = derivative.deriv() * Polynomial([0.25, 0, -1])
+        factors = _factors(d, degree)
+        place = {c: n for n, c in enumerate(_factors(d, degree + 1))}
+        self.times = np.array([[place[tuple(sorted((*c, i)))] for i in range(d)] + [place[c]] for c in factors])
+        self.left = np.arange(degree + 1) - np.array([[len(c)] for c in factors])
+        repeats = np.array([[prod(factorial(c.count(i)) for i in set(c))] for c in factors])
+        self.share = np.where(self.left < 0, 0, 1 / (repeats * np.array([factorial(n) for n in range(degree + 1)])[self.left]))
+
+    def sums(self, block: np.ndarray, w: np.ndarray) -> np.ndarray:
+        """What a block adds to the terms around ``w``."""
+        total, rows = 0.0, max(256, (1 << 17) // comb(self.d + self.degree + 1, self.d))
+        for at in range(0, block.shape[1], rows):
+            x, label = block[:-1, at : at + rows], block[-1, at : at + rows]
+            t = np.tanh((w[:-1] @ x + w[-1]) / 2) / 2
+            total = total + _products(x, self.degree + 1) @ np.vstack([_products(t[None], self.degree + 1), label]).T
+        return total
+
+    def terms(self, sums: np.ndarray, n: int) -> np.ndarray:
+        terms = sums[:, :-1] @ self.derivatives
+        terms[:, 0] -= sums[:, -1]
+        return terms[self.times] / n
+
+    def gradient(self, terms: np.ndarray, move: np.ndarray) -> np.ndarray:
+        """The gradient at a distance of ``move`` from where the terms were taken."""
+        powers = _products(move[:-1, None], self.degree) * move[-1] ** np.maximum(self.left, 0)
+        return np.einsum("fk,fik->i", powers * self.share, terms)
+
+
 class _Blocks:
-    """The input cached as one NumPy block ``[x..., y]`` per partition, for per-step gradients.
+    """The input cached as NumPy blocks with a row for each feature and one for the label.
 
-    Every core gets a block once it has enough rows to be worth a task; larger inputs get more blocks.
+    Every core gets a block once it has enough rows to be worth a task. Large inputs that are spread over all
+    cores stay where they are, in several blocks for each partition.
     """
 
     BLOCK_BYTES = 32 << 20
     ROWS_WORTH_A_TASK = 1_000
+    #: Sums that one aggregation may take for each power of a row's score. More features have a series of degree 0.
+    MOST_PRODUCTS = 200
+    #: Steps like the last one that a series must reach to be worth its price.
+    STEPS_WORTH_A_SERIES = 4
 
     def __init__(self, rows: DataFrame, d: int, n: int):
         block_rows = max(1, self.BLOCK_BYTES // (8 * (d + 1)))
@@ -140,27 +213,54 @@ class _Blocks:
         parts = max(1, min(cores, -(-n // self.ROWS_WORTH_A_TASK)), -(-n // block_rows))
         flat = rows.select(*[F.col("x")[i].cast("double").alias(f"x{i}") for i in range(d)], F.col("y").cast("double"))
 
-        def to_block(batches):
-            columns = [np.stack([c.to_numpy(zero_copy_only=False) for c in b.columns], axis=1) for b in batches]
-            if columns:
-                yield pa.RecordBatch.from_arrays([pa.array([np.concatenate(columns).tobytes()])], ["block"])
-
-        blocks = flat.repartition(parts).mapInArrow(to_block, "block binary").rdd
-        self.rdd = blocks.map(lambda r: np.frombuffer(r[0]).reshape(-1, d + 1)).persist(StorageLevel.MEMORY_AND_DISK)
-        self.d = d
+        def to_blocks(batches):
+            held = []
+
+            def block():
+                return pa.RecordBatch.from_arrays([pa.array([np.concatenate(held, axis=1).tobytes()], pa.binary())], ["block"])
+
+            for batch in batches:
+                if batch.num_rows:
+                    held.append(np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]))
+                if sum(h.shape[1] for h in held) >= block_rows:
+                    yield block()
+                    held = []
+            if held:
+                yield block()
+
+        blocks = flat.mapInArrow(to_blocks, "block binary").rdd if parts > cores else None
+        if blocks is None or blocks.getNumPartitions() < cores:
+            blocks = flat.repartition(parts).mapInArrow(to_blocks, "block binary").rdd
+        self.rdd = blocks.map(lambda r: np.frombuffer(r[0]).reshape(d + 1, -1)).persist(StorageLevel.MEMORY_AND_DISK)
         self.n = n
-        self.depth = 2 if parts > 64 else 1
+        self.depth = 2 if blocks.getNumPartitions() > 64 else 1
+        self.plain = _Series(d, 0)
+        degree = max((k for k in range(3, 8) if comb(d + k + 1, d) <= self.MOST_PRODUCTS), default=0)
+        self.series = _Series(d, degree) if d and degree else self.plain
+        self.last = self.around = self.terms = None
+        extremes = self.rdd.map(lambda b: np.stack([-b[:-1].min(axis=1), b[:-1].max(axis=1)]))
+        least, self.most = extremes.treeReduce(np.maximum, depth=self.depth)
+        self.least = -least
+
+    def _farthest(self, move: np.ndarray) -> float:
+        """The most by which ``x~ . w~`` of any row changes with such a move of the weights."""
+        ends = self.least * move[:-1], self.most * move[:-1]
+        return max(np.maximum(*ends).sum() + move[-1], -np.minimum(*ends).sum() - move[-1])
 
     def mean_gradient(self, w: np.ndarray) -> np.ndarray:
-        d = self.d
-
-        def partial(block):
-            z = block[:, :d] @ w[:d] + w[d]
-            resid = 1.0 / (1.0 + np.exp(-z)) - block[:, d]
-            return np.append(block[:, :d].T @ resid, resid.sum())
-
-        total = self.rdd.map(partial).treeReduce(np.add, depth=self.depth) if self.depth > 1 else self.rdd.map(partial).reduce(np.add)
-        return total / self.n
+        move = np.zeros_like(w) if self.last is None else w - self.last
+        step = np.inf if self.last is None else self._farthest(move)
+        self.last = w
+        if self.terms is None or not self._farthest(w - self.around) <= self.series.reach:
+            worth = step * self.STEPS_WORTH_A_SERIES <= self.series.reach
+            series = self.series if worth else self.plain
+            # A series lies ahead, so that it serves the steps on both sides.
+            around = w + move * (0.9 * series.reach / step) if worth and step else w
+            terms = series.terms(self.rdd.map(lambda block: series.sums(block, around)).treeReduce(np.add, depth=self.depth), self.n)
+            if not worth:
+                return series.gradient(terms, np.zeros_like(w))
+            self.around, self.terms = around, terms
+        return self.series.gradient(self.terms, w - self.around)
 
     def release(self) -> None:
         self.rdd.unpersist()

@@ -205,3 +205,19 @@ def test_array_dot_matches_unrolled_dot(spark):
     got = df.select(array_dot(F.array("a", "b", "c"), w).alias("x"), dot(["a", "b", "c"], w).alias("y")).collect()
     assert [r.x for r in got] == pytest.approx([r.y for r in got])
     assert [r.x for r in got] == pytest.approx([0.25, 4.25])
+
+
+def test_logistic_steps_share_passes_over_the_rows(spark):
+    draw = np.random.default_rng(3)
+    x = draw.random((3000, 3)) * [2, 1, 1]
+    p = 1 / (1 + np.exp(-(x @ [2.2, -1.8, 0.4] - 0.3)))
+    rows = spark.createDataFrame([(Vectors.dense(v), float(q)) for v, q in zip(x, p)], ["features", "label"])
+    context = spark.sparkContext
+    context.setJobGroup("logistic-steps", "fit")
+    try:
+        model = LogisticGDRegression(maxIter=600).fit(rows)
+        jobs = len(context.statusTracker().getJobIdsForGroup("logistic-steps"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert [*model.weights, model.bias] == pytest.approx(list(_numpy_gd(x, p, 600, 0.75, True)), abs=1e-10)
+    assert jobs < 100

@@ -193,3 +193,17 @@ def test_labels_without_scores_have_a_summary_row(spark):
     found = {r.label: r for r in prediction_summary(scores, ["toxic", "threat"]).collect()}
     assert (found["toxic"]["count"], found["toxic"]["mean"]) == (2, 0.5)
     assert (found["threat"]["count"], found["threat"]["mean"]) == (0, None)
+
+
+def test_word_vectors_send_one_sum_for_each_task(spark, monkeypatch):
+    from sparkwright.operators import word_vectors
+
+    rows = [([f"w{(n * k) % 17}" for k in range(1, 20)],) for n in range(400)]
+    texts = spark.createDataFrame(rows, "tokens array<string>")
+    learner = word_vectors.WordVectors(vectorSize=6, minCount=2, tokensPerShard=100)
+    whole = learner.fit(texts).vectors
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(word_vectors, "TASKS_PER_CORE", 1 / cores)
+    # With a single task, nothing is left to merge, though there are 76 shards.
+    monkeypatch.setattr(word_vectors, "_merge_shards", None)
+    assert (learner.fit(texts).vectors == whole).all()

@@ -185,3 +185,15 @@ def test_held_out_documents(spark, sf0001):
     assert held > 0.95
     scores = jobs.document_likelihood(spark, sf0001).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert scores[0] > scores[1]
+
+
+def test_language_model_tells_preceding_words_apart(spark):
+    # Made-up words with equal endings, so that only the word before tells which one follows.
+    draw = random.Random(5)
+    follows = {"bato": "kilu", "deto": "mare", "gito": "sopy", "hoto": "vuni"}
+    texts = [" ".join(f"{w} {follows[w]}" for w in draw.choices([*follows], k=40)) for _ in range(60)]
+    shuffled = [" ".join(f"{w} {draw.choice([*follows.values()])}" for w in draw.choices([*follows], k=40)) for _ in range(20)]
+    docs = spark.createDataFrame([*enumerate(texts + shuffled)], "doc_id long, text string")
+    found = maxent_lm.score_texts(docs, F.col("doc_id") % 80 >= 50).where("held_out")
+    score = {r[0]: r[1] for r in found.groupBy(F.col("doc_id") < 60).agg(F.avg(F.col("score") / F.col("n_tokens"))).collect()}
+    assert score[True] > score[False] + 0.3

@@ -5,13 +5,15 @@ from __future__ import annotations
 import os
 import random
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sparkwright.llm import boundary_bpe, edit_fingerprints, language_id, license_scan, packing, ranged_ans
-from sparkwright.llm import suffix_repeats, token_ids
+from sparkwright.llm import repeat_removal, suffix_repeats, token_ids
 from sparkwright.llm.license_templates import LICENSE_TEMPLATES
 from sparkwright.llm.vocabulary import vocabulary_text
 
@@ -40,6 +42,22 @@ def test_repeats_cover_what_an_earlier_text_has():
         assert suffix_repeats.covered_by_earlier(texts, turn, least).tolist() == expected
 
 
+def test_stretches_of_a_range_need_little_memory():
+    draw = random.Random(3)
+    words = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyzäж", k=draw.randint(2, 9))) for _ in range(5000)]
+    texts = [" ".join(draw.choices(words, k=400)) for _ in range(1500)]
+    table = pa.table({"doc_id": list(range(len(texts)))[::-1], "text": texts})
+    tracemalloc.start()
+    letters, ends, _ = repeat_removal.joined_documents(table)
+    found = repeat_removal.find_stretches(letters, ends, 7)
+    distinct = repeat_removal.distinct_stretches(found, 7)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert letters.tobytes() == "".join(texts[::-1]).encode() and ends[0] == len(texts[-1].encode())
+    assert len(distinct.which) == len(found.key) > len(letters) / 20
+    assert peak < 8 * len(letters)
+
+
 def test_maximal_repeats_have_all_their_occurrences():
     texts = [b"xabcabcy", b"zabcq"]
     joined, _, left, before = suffix_repeats.join_texts(texts)

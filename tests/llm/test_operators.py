@@ -111,6 +111,11 @@ def test_packing_keeps_every_token(docs, rows):
     assert sum(r.length for r in found) == sizes
 
 
+def test_packing_needs_one_python_worker_for_each_task(docs):
+    pieces = packing.cut_pieces(docs, vocabulary_text(jobs.TOKENIZER), 100)
+    assert pieces._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+
+
 def test_token_files_keep_order_and_content(spark, docs, scratch_dir):
     tokens = token_ids.token_table(ranged_ans.in_order(docs), vocabulary_text(jobs.TOKENIZER))
     ranged_ans.write_token_files(tokens, f"{scratch_dir}/files")

@@ -29,6 +29,12 @@ def test_positions_match_sort(spark):
     assert got == {k: k for k in range(5000)}
 
 
+def test_positions_need_no_python_workers(spark):
+    plan = with_positions(spark.range(10), ["id"], num_partitions=3)._jdf.queryExecution().executedPlan().toString()
+    # Only the numbered rows come from a checkpoint; a list of offsets would be a second scan of this kind.
+    assert plan.count("Scan ExistingRDD") == 1
+
+
 def test_fold_sizes(spark):
     df = spark.range(772).withColumnRenamed("id", "row_no")
     folded, n = contiguous_folds(df, "row_no", 5)
